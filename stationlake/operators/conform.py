@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.duck_sql import int_text, narrow_int, utc
 from stationlake.functions.parsing import long_to_int, parse_poll_time, text_to_long
 
 
@@ -48,3 +49,31 @@ def conform_realtime(raw_realtime: DataFrame) -> DataFrame:
         parse_poll_time(F.col("tbin_utc")).alias("tbin_utc"),
         F.lit(None).cast("string").alias("status"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_POLL_FORMATS = "['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S']"
+
+CONFORMED_HISTORY_SQL = f"""SELECT CAST(station_id AS BIGINT) AS station_id,
+  {narrow_int('bike_stands')} AS capacity,
+  {narrow_int('available_bikes')} AS bikes,
+  CAST(NULL AS INTEGER) AS mechanical,
+  CAST(NULL AS INTEGER) AS ebike,
+  {narrow_int('available_bike_stands')} AS available_stands,
+  {utc('last_update')} AS ts_utc,
+  CAST(NULL AS TIMESTAMP) AS tbin_utc,
+  upper(trim(status, ' ')) AS status
+FROM landed_history"""
+
+CONFORMED_REALTIME_SQL = f"""SELECT {int_text('station_id')} AS station_id,
+  {narrow_int('capacity')} AS capacity,
+  {narrow_int('bikes')} AS bikes,
+  {narrow_int('mechanical')} AS mechanical,
+  {narrow_int('ebike')} AS ebike,
+  {narrow_int(f"CAST({narrow_int('capacity')} AS BIGINT) - CAST({narrow_int('bikes')} AS BIGINT)")} AS available_stands,
+  try_strptime(ts_utc, {_POLL_FORMATS}) AS ts_utc,
+  try_strptime(tbin_utc, {_POLL_FORMATS}) AS tbin_utc,
+  CAST(NULL AS VARCHAR) AS status
+FROM realtime_landed"""

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.duck_sql import with_views
+from stationlake.operators.validate import CLEAN_HISTORY_SQL, CLEAN_REALTIME_SQL, CURATED_ROWS_SQL
+
 PROFILE_FEEDS = ("history", "realtime", "curated")
 
 
@@ -103,3 +106,44 @@ def latest_station_state(curated: DataFrame) -> DataFrame:
     fields = ["ts_utc", "bikes", "capacity", "mechanical", "ebike", "status", "lat", "lon"]
     latest = curated.groupBy("station_id").agg(F.max(F.struct(*fields)).alias("r"))
     return latest.select("station_id", *[F.col(f"r.{f}").alias(f) for f in fields])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _profile_sql(feed: str, source: str) -> str:
+    return f"""SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT station_id) AS BIGINT) AS stations,
+  CAST(sum(CASE WHEN bikes IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_bikes,
+  CAST(sum(CASE WHEN capacity IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_capacity,
+  CAST(sum(CASE WHEN lat IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_lat,
+  CAST(sum(CASE WHEN lon IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_lon,
+  min(ts_utc) AS min_ts, max(ts_utc) AS max_ts
+FROM {source}"""
+
+
+QUALITY_PROFILES_SQL = with_views(
+    "\nUNION ALL\n".join([_profile_sql("history", "h"), _profile_sql("realtime", "r"),
+                           _profile_sql("curated", "(SELECT * FROM h UNION ALL SELECT * FROM r)")]),
+    ("h", CLEAN_HISTORY_SQL), ("r", CLEAN_REALTIME_SQL))
+
+DUPLICATE_OBSERVATIONS_SQL = with_views(
+    """SELECT f.feed,
+  CAST(coalesce(a.rows, 0) AS BIGINT) AS rows,
+  CAST(coalesce(b.distinct_rows, 0) AS BIGINT) AS distinct_rows,
+  CAST(coalesce(a.rows, 0) - coalesce(b.distinct_rows, 0) AS BIGINT) AS repeated,
+  CAST(coalesce(c.readings, 0) AS BIGINT) AS readings
+FROM (VALUES ('history'), ('realtime')) f(feed)
+LEFT JOIN (SELECT feed, count(*) AS rows FROM labelled GROUP BY feed) a USING (feed)
+LEFT JOIN (SELECT feed, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM labelled) GROUP BY feed) b USING (feed)
+LEFT JOIN (SELECT feed, count(*) AS readings FROM (SELECT DISTINCT feed, station_id, ts_utc FROM labelled)
+           GROUP BY feed) c USING (feed)""",
+    ("curated", CURATED_ROWS_SQL),
+    ("labelled", "SELECT CASE WHEN status IS NULL THEN 'realtime' ELSE 'history' END AS feed, * FROM curated"))
+
+LATEST_STATION_STATE_SQL = with_views(
+    """SELECT station_id, ts_utc, bikes, capacity, mechanical, ebike, status, lat, lon FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts_utc DESC NULLS LAST,
+    bikes DESC NULLS LAST, capacity DESC NULLS LAST, mechanical DESC NULLS LAST,
+    ebike DESC NULLS LAST, status DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST) AS rk
+  FROM curated) WHERE rk = 1""",
+    ("curated", CURATED_ROWS_SQL))

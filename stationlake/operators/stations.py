@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.duck_sql import int_text, le_double, with_views
 from stationlake.functions.parsing import text_to_long
 from stationlake.functions.wkb import wkb_lat, wkb_lon
 
@@ -74,3 +75,40 @@ def stations_outside_geofence(dimension: DataFrame) -> DataFrame:
 def located_dimension(dimension: DataFrame) -> DataFrame:
     """Dimension rows inside the service area: the only ones a reading can join."""
     return dimension.where(in_service_area(F.col("lat"), F.col("lon")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same results computed by DuckDB over the raw tables; tests compare the two.
+
+
+STATION_COORDINATES_SQL = f"""SELECT stationcode,
+  {le_double('coordonnees_geo', 6)} AS lon,
+  {le_double('coordonnees_geo', 14)} AS lat
+FROM station_sites"""
+
+LOCATED_STATION_CODES_SQL = with_views(
+    f"""SELECT {int_text('stationcode')} AS station_id, lat, lon FROM coords
+WHERE {int_text('stationcode')} IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL""",
+    ("coords", STATION_COORDINATES_SQL))
+
+STATION_DIMENSION_SQL = with_views(
+    """SELECT station_id, lat, lon FROM (
+  SELECT station_id, lat, lon,
+         row_number() OVER (PARTITION BY station_id ORDER BY lat, lon) AS rk
+  FROM located) WHERE rk = 1""",
+    ("located", LOCATED_STATION_CODES_SQL))
+
+STATION_CODE_CONFLICTS_SQL = with_views(
+    """SELECT g.station_id, g.listings, g.pairs, d.lat AS kept_lat, d.lon AS kept_lon
+FROM (SELECT station_id, CAST(count(*) AS BIGINT) AS listings,
+             CAST(count(DISTINCT (lat, lon)) AS BIGINT) AS pairs
+      FROM located GROUP BY station_id) g
+JOIN dim d USING (station_id)
+WHERE g.pairs >= 2""",
+    ("located", LOCATED_STATION_CODES_SQL), ("dim", STATION_DIMENSION_SQL))
+
+STATIONS_OUTSIDE_GEOFENCE_SQL = with_views(
+    """SELECT station_id, lat, lon FROM dim
+WHERE NOT coalesce(lat BETWEEN 48.0 AND 49.0 AND lon BETWEEN 1.5 AND 3.0
+                   AND NOT isnan(lat) AND NOT isnan(lon), false)""",
+    ("dim", STATION_DIMENSION_SQL))

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.duck_sql import with_views
+from stationlake.operators.conform import CONFORMED_HISTORY_SQL, CONFORMED_REALTIME_SQL
 from stationlake.operators.joins import checked_broadcast_join
-from stationlake.operators.stations import in_service_area, located_dimension
+from stationlake.operators.stations import STATION_DIMENSION_SQL, in_service_area, located_dimension
 from stationlake.schemas import CURATED_COLUMNS
 
 HISTORY_STATUSES = ("OPEN", "CLOSED")
@@ -115,3 +117,57 @@ def unknown_station_ids(conformed_history: DataFrame, conformed_realtime: DataFr
             .select(F.lit(feed).alias("feed"), "station_id", "readings")
 
     return lost(conformed_history, "history").unionByName(lost(conformed_realtime, "realtime"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_SQL_RULES = {
+    "identified": "station_id IS NOT NULL AND station_id > 0 AND ts_utc IS NOT NULL",
+    "geofence": "lat BETWEEN 48.0 AND 49.0 AND lon BETWEEN 1.5 AND 3.0 AND NOT isnan(lat) AND NOT isnan(lon)",
+    "capacity": "capacity > 0 AND bikes >= 0 AND bikes <= capacity",
+    "status": "status IN ('OPEN', 'CLOSED')",
+    "bike_mix": ("mechanical BETWEEN 0 AND capacity AND ebike BETWEEN 0 AND capacity "
+                 "AND CAST(mechanical AS BIGINT) + ebike = bikes"),
+    "time_bin": "tbin_utc IS NULL OR tbin_utc <= ts_utc",
+}
+_SQL_HISTORY_RULES = ["identified", "geofence", "capacity", "status"]
+_SQL_REALTIME_RULES = ["identified", "geofence", "capacity", "bike_mix", "time_bin"]
+
+_CURATED_SELECT = ("station_id, capacity, bikes, mechanical, ebike, available_stands, "
+                   "lat, lon, ts_utc, tbin_utc, status")
+
+
+def _sql_joined(conformed_sql: str) -> str:
+    return with_views("SELECT c.*, d.lat, d.lon FROM conformed c LEFT JOIN dim d USING (station_id)",
+                      ("conformed", conformed_sql), ("dim", STATION_DIMENSION_SQL))
+
+
+def _sql_clean(conformed_sql: str, rules) -> str:
+    cond = " AND ".join(f"({_SQL_RULES[r]})" for r in rules)
+    return f"SELECT {_CURATED_SELECT} FROM ({_sql_joined(conformed_sql)}) j WHERE {cond}"
+
+
+def _sql_first_failed(rules) -> str:
+    whens = " ".join(f"WHEN NOT coalesce(({_SQL_RULES[r]}), false) THEN '{r}'" for r in rules)
+    return f"CASE {whens} ELSE 'kept' END"
+
+
+CLEAN_HISTORY_SQL = _sql_clean(CONFORMED_HISTORY_SQL, _SQL_HISTORY_RULES)
+CLEAN_REALTIME_SQL = _sql_clean(CONFORMED_REALTIME_SQL, _SQL_REALTIME_RULES)
+CURATED_ROWS_SQL = f"({CLEAN_HISTORY_SQL})\nUNION ALL\n({CLEAN_REALTIME_SQL})"
+
+REJECTED_ROWS_BY_RULE_SQL = f"""SELECT feed, rule, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT 'history' AS feed, {_sql_first_failed(_SQL_HISTORY_RULES)} AS rule
+  FROM ({_sql_joined(CONFORMED_HISTORY_SQL)}) h
+  UNION ALL
+  SELECT 'realtime' AS feed, {_sql_first_failed(_SQL_REALTIME_RULES)} AS rule
+  FROM ({_sql_joined(CONFORMED_REALTIME_SQL)}) r
+) GROUP BY feed, rule"""
+
+UNKNOWN_STATION_IDS_SQL = with_views(
+    """SELECT feed, station_id, CAST(count(*) AS BIGINT) AS readings FROM (
+  SELECT 'history' AS feed, station_id FROM ch UNION ALL SELECT 'realtime', station_id FROM cr) u
+WHERE station_id > 0 AND station_id NOT IN (SELECT station_id FROM dim)
+GROUP BY feed, station_id""",
+    ("ch", CONFORMED_HISTORY_SQL), ("cr", CONFORMED_REALTIME_SQL), ("dim", STATION_DIMENSION_SQL))

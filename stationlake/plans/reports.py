@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.duck_sql import round_ratio, with_views
 from stationlake.functions.rounding import mean_2dp, percent_2dp
+from stationlake.operators.validate import CLEAN_HISTORY_SQL, CLEAN_REALTIME_SQL
 from stationlake.schemas import CURATED_COLUMNS
 
 VIEW_COLUMNS = [c for c in CURATED_COLUMNS if c != "status"]
@@ -163,3 +165,79 @@ SCHEDULED_REPORTS = {
     "frequently_full_stations": frequently_full_stations,
     "daily_usage": daily_usage,
 }
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement recomputes a report from the raw tables: the report view
+# is clean history with status OPEN (or clean realtime for the live view).
+
+_VIEW_SELECT = ", ".join(VIEW_COLUMNS)
+_OPEN_VIEW = ("view", f"SELECT {_VIEW_SELECT} FROM ({CLEAN_HISTORY_SQL}) c WHERE status = 'OPEN'")
+_LIVE_VIEW = ("view", f"SELECT {_VIEW_SELECT} FROM ({CLEAN_REALTIME_SQL}) c")
+
+
+def _on_open(body: str) -> str:
+    return with_views(body, _OPEN_VIEW)
+
+
+_MEANS_SQL = (f"{round_ratio('sum(bikes)', 'count(bikes)')} AS avg_bikes, "
+              f"{round_ratio('sum(capacity)', 'count(capacity)')} AS avg_capacity")
+_RATE_SQL = f"{round_ratio('sum(bikes)', 'sum(capacity)', 100)} AS occupancy_rate"
+
+TEST_QUERY_SQL = _on_open(
+    "SELECT * FROM view ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in VIEW_COLUMNS) + " LIMIT 5")
+
+COUNT_STATIONS_SQL = _on_open("SELECT CAST(count(DISTINCT station_id) AS BIGINT) AS nb_stations FROM view")
+
+TOP_STATIONS_SQL = _on_open("""SELECT station_id, CAST(count(*) AS BIGINT) AS nb_records FROM view
+GROUP BY station_id ORDER BY nb_records DESC, station_id LIMIT 10""")
+
+AVAILABLE_BIKES_BY_STATION_SQL = _on_open("""SELECT station_id, avg(bikes) AS avg_bikes FROM view
+GROUP BY station_id ORDER BY avg_bikes DESC, station_id""")
+
+AVERAGE_BIKE_SQL = _on_open(f"""SELECT ts_utc AS year, CAST(month(ts_utc) AS INTEGER) AS month, {_MEANS_SQL}
+FROM view GROUP BY ts_utc ORDER BY year""")
+
+AVERAGE_BIKE_MONTHLY_SQL = _on_open(f"""SELECT CAST(year(ts_utc) AS INTEGER) AS year,
+  CAST(month(ts_utc) AS INTEGER) AS month, {_MEANS_SQL}
+FROM view GROUP BY 1, 2 ORDER BY 1, 2""")
+
+FILLING_SQL = _on_open(f"""SELECT CAST(year(ts_utc) AS INTEGER) AS year,
+  CAST(month(ts_utc) AS INTEGER) AS month, {_RATE_SQL}
+FROM view GROUP BY 1, 2 ORDER BY 1, 2""")
+
+MOST_USED_STATIONS_SQL = _on_open(f"""SELECT station_id, {round_ratio('sum(bikes)', 'count(bikes)')} AS avg_bikes,
+  max(bikes) AS max_bikes, max(capacity) AS capacity
+FROM view GROUP BY station_id ORDER BY avg_bikes DESC, station_id LIMIT 20""")
+
+MOST_EMPTY_STATIONS_SQL = _on_open(f"""SELECT station_id, {round_ratio('sum(bikes)', 'count(bikes)')} AS avg_bikes,
+  max(capacity) AS capacity
+FROM view GROUP BY station_id ORDER BY avg_bikes, station_id LIMIT 20""")
+
+
+def _share_sql(flag: str, name: str) -> str:
+    return _on_open(f"""SELECT station_id, observations, {name},
+  {round_ratio(name, 'observations', 100)} AS pct_{name}
+FROM (SELECT station_id, CAST(count(*) AS BIGINT) AS observations,
+             CAST(count(*) FILTER (WHERE {flag}) AS BIGINT) AS {name}
+      FROM view GROUP BY station_id) s
+WHERE observations > 100
+ORDER BY pct_{name} DESC, station_id LIMIT 20""")
+
+
+ALMOST_EMPTY_STATIONS_SQL = _share_sql("bikes <= 1", "nearly_empty")
+FREQUENTLY_FULL_STATIONS_SQL = _share_sql("bikes >= capacity - 1", "nearly_full")
+
+_DAILY_USAGE_BODY = f"""SELECT CAST(hour(ts_utc) AS INTEGER) AS hour, {_MEANS_SQL}, {_RATE_SQL}
+FROM view GROUP BY 1 ORDER BY 1"""
+DAILY_USAGE_SQL = _on_open(_DAILY_USAGE_BODY)
+DAILY_USAGE_REALTIME_SQL = with_views(_DAILY_USAGE_BODY, _LIVE_VIEW)
+
+STATION_HOURLY_PROFILE_SQL = _on_open("""SELECT station_id, CAST(hour(ts_utc) AS INTEGER) AS hour,
+  CAST(count(*) AS BIGINT) AS observations, avg(bikes) AS avg_bikes,
+  100.0::DOUBLE * CAST(sum(bikes) AS DOUBLE) / CAST(sum(capacity) AS DOUBLE) AS occupancy_rate
+FROM view GROUP BY 1, 2""")
+
+MONTHLY_STATION_OCCUPANCY_SQL = _on_open(f"""SELECT station_id, CAST(year(ts_utc) AS INTEGER) AS year,
+  CAST(month(ts_utc) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS observations, {_RATE_SQL}
+FROM view GROUP BY 1, 2, 3""")
