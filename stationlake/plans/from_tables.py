@@ -11,10 +11,9 @@ makes them the fastest way to inspect one step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationlake import schemas
-from stationlake.operators import conform, profiles, stations, validate
+from stationlake.operators import archives, conform, profiles, stations, validate
 from stationlake.plans import reports
 from stationlake.session import apply_defaults
 from stationlake.sources.tables import read_table
@@ -177,3 +176,21 @@ def monthly_station_occupancy(spark, folder):
 
 def median_bikes_by_station(spark, folder):
     return reports.median_bikes_by_station(open_view(spark, folder))
+
+
+# ---------------------------------------------------------------- archives
+
+def explode_snapshots(spark, folder):
+    return archives.explode_snapshots(read_table(apply_defaults(spark), folder, "archive_lines"))
+
+
+def normalize_archive(spark, folder):
+    spark = apply_defaults(spark)
+    return archives.normalize_archive(read_table(spark, folder, "archive_lines"),
+                                      read_table(spark, folder, "archive_manifest"))
+
+
+def pending_archives(spark, folder):
+    spark = apply_defaults(spark)
+    return archives.pending_archives(read_table(spark, folder, "archive_manifest"),
+                                     raw_history(spark, folder).select("archive_date"))
