@@ -16,6 +16,7 @@ from stationlake import schemas
 from stationlake.operators import archives, conform, profiles, stations, validate
 from stationlake.plans import reports
 from stationlake.session import apply_defaults
+from stationlake.streaming import api, events
 from stationlake.sources.tables import read_table
 
 
@@ -33,6 +34,14 @@ def raw_realtime(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(apply_defaults(spark), folder, "realtime_landed")
 
 
+def api_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(apply_defaults(spark), folder, "api_pages")
+
+
+def topic_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(apply_defaults(spark), folder, "station_events")
+
+
 # ---------------------------------------------------------------- stations
 
 def decode_station_coordinates(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,3 +203,21 @@ def pending_archives(spark, folder):
     spark = apply_defaults(spark)
     return archives.pending_archives(read_table(spark, folder, "archive_manifest"),
                                      raw_history(spark, folder).select("archive_date"))
+
+
+# ---------------------------------------------------------------- API pages and topic
+
+def flatten_api_pages(spark, folder):
+    return api.flatten_api_pages(api_pages(spark, folder))
+
+
+def shape_station_events(spark, folder):
+    return api.shape_station_events(api_pages(spark, folder))
+
+
+def decode_events(spark, folder):
+    return events.decode_events(topic_records(spark, folder))
+
+
+def malformed_messages(spark, folder):
+    return events.malformed_messages(topic_records(spark, folder))

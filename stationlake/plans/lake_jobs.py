@@ -13,6 +13,7 @@ from stationlake.plans import curate as curation
 from stationlake.plans import from_tables
 from stationlake.session import apply_defaults, run_folder
 from stationlake.sources import lake as io
+from stationlake.streaming import api, consumer, events, live
 
 
 def new_lake(spark: SparkSession, label: str) -> io.Lake:
@@ -56,3 +57,36 @@ def run_reports(spark: SparkSession, folder: str) -> DataFrame:
     lake = new_lake(spark, "reports")
     _curate_into(spark, folder, lake)
     return curation.run_reports(spark, lake.curated, lake.report)
+
+
+# ---------------------------------------------------------------- topic and streams
+
+def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The station_events table as a file-backed topic stream."""
+    return events.read_event_stream(spark, fmt="parquet", path=folder,
+                                    options={"pathGlobFilter": "station_events.parquet"})
+
+
+def publish_station_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape every usable API record into an event and publish it; return the topic read back."""
+    lake = new_lake(spark, "publish")
+    shaped = api.shape_station_events(from_tables.api_pages(spark, folder))
+    events.publish_events(shaped, fmt="parquet", path=lake.topic(events.TOPIC))
+    return events.read_published(spark, lake.topic(events.TOPIC))
+
+
+def consume_events_to_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the topic into raw realtime Parquet and return the landed rows."""
+    lake = new_lake(spark, "consume")
+    run = consumer.drain(consumer.land_event_stream(_topic_stream(spark, folder), lake.raw_realtime,
+                                                    lake.checkpoint("consumer")))
+    return consumer.read_landed(spark, run.landing_path)
+
+
+def live_occupancy_by_bin(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the live occupancy stream over the topic and return its final result."""
+    lake = new_lake(spark, "live")
+    out = lake._p("live", "occupancy_by_bin")
+    query = live.run_live_occupancy(_topic_stream(spark, folder), out, lake.checkpoint("live"))
+    query.awaitTermination()
+    return live.read_live_occupancy(spark, out)
