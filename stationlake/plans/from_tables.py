@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake import schemas
 from stationlake.operators import archives, conform, profiles, stations, validate
-from stationlake.plans import reports
+from stationlake.plans import forecast, reports
 from stationlake.session import apply_defaults
 from stationlake.streaming import api, events
 from stationlake.sources.tables import read_table
@@ -221,3 +221,7 @@ def decode_events(spark, folder):
 
 def malformed_messages(spark, folder):
     return events.malformed_messages(topic_records(spark, folder))
+
+
+def forecast_station_bikes(spark, folder):
+    return forecast.forecast_station_bikes(curated_rows(spark, folder))
