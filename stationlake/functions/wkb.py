@@ -36,7 +36,16 @@ def le_double_at(blob: Column, offset: int) -> Column:
     are exact in Java, so the result equals the stored bits (signed zero,
     subnormals, infinities and NaN included).
     """
-    bits = _le_bits(blob, offset)
+    return bits_to_double(le_bits_at(blob, offset))
+
+
+def le_bits_at(blob: Column, offset: int) -> Column:
+    """The 8 bytes at ``offset`` as a signed long; NULL when the value is too short."""
+    return F.when(F.length(blob) >= offset + 7, _le_bits(blob, offset))
+
+
+def bits_to_double(bits: Column) -> Column:
+    """The IEEE-754 double whose bit pattern is the long ``bits``."""
     exponent = F.shiftright(bits, 52).bitwiseAND(0x7FF)
     fraction = bits.bitwiseAND(F.lit(_MANTISSA_MASK))
     magnitude = (
@@ -45,8 +54,7 @@ def le_double_at(blob: Column, offset: int) -> Column:
               F.when(fraction == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
         .otherwise((fraction + F.lit(1 << 52)).cast("double") * F.pow(F.lit(2.0), exponent - 1075))
     )
-    value = F.when(bits < 0, -magnitude).otherwise(magnitude)
-    return F.when(F.length(blob) >= offset + 7, value)
+    return F.when(bits < 0, -magnitude).otherwise(magnitude)
 
 
 def wkb_lon(blob: Column) -> Column:

@@ -154,3 +154,9 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*.json.gz") -> Da
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", pattern).load(root).select("path"))
     return listing.select(relative_path(F.col("path"), root).alias("path"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PENDING_ARCHIVES_SQL = """SELECT DISTINCT archive_date, path FROM archive_manifest
+WHERE archive_date NOT IN (SELECT DISTINCT archive_date FROM landed_history WHERE archive_date IS NOT NULL)"""

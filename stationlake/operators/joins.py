@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.session import materialize
+
 # Largest dimension (rows) that is broadcast.  Three 8-byte columns per row:
 # 2M rows is under 100 MB on the wire, comfortably inside executor memory.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -28,12 +30,14 @@ def checked_broadcast_join(facts: DataFrame, dim: DataFrame, key: str, how: str
                            dim_rows: int | None = None) -> DataFrame:
     """Join ``facts`` to a dimension that is unique on ``key``.
 
-    ``how`` is ``left``, ``inner`` or ``left_anti``.  The dimension's row
-    count is measured (a small job) unless given, and decides between a
-    broadcast hash join and a salted shuffle join; both return the same
-    rows.
+    ``how`` is ``left``, ``inner`` or ``left_anti``.  Unless its row count
+    is given, the dimension is materialized once (see
+    :func:`stationlake.session.materialize`) and counted; the count decides
+    between a broadcast hash join and a salted shuffle join, which return
+    the same rows.
     """
     if dim_rows is None:
+        dim = materialize(dim)
         dim_rows = dim.count()
     if dim_rows <= max_rows:
         return facts.join(F.broadcast(dim), key, how)

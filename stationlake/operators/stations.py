@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.duck_sql import int_text, le_double, with_views
 from stationlake.functions.parsing import text_to_long
-from stationlake.functions.wkb import wkb_lat, wkb_lon
+from stationlake.functions.wkb import LAT_OFFSET, LON_OFFSET, bits_to_double, le_bits_at
 
 # Service area: readings of stations outside it are rejected.
 LAT_RANGE = (48.0, 49.0)
@@ -29,7 +29,12 @@ def in_service_area(lat: Column, lon: Column, lat_range=LAT_RANGE, lon_range=LON
 def decode_station_coordinates(export: DataFrame) -> DataFrame:
     """``stationcode, lon, lat`` for every export row, decoded from the WKB point."""
     geo = F.col("coordonnees_geo")
-    return export.select("stationcode", wkb_lon(geo).alias("lon"), wkb_lat(geo).alias("lat"))
+    # Two projections: the byte-swapped bit patterns first, then the doubles,
+    # so each pattern is computed once per row and not once per use.
+    bits = export.select("stationcode", le_bits_at(geo, LON_OFFSET).alias("lon_bits"),
+                         le_bits_at(geo, LAT_OFFSET).alias("lat_bits"))
+    return bits.select("stationcode", bits_to_double(F.col("lon_bits")).alias("lon"),
+                       bits_to_double(F.col("lat_bits")).alias("lat"))
 
 
 def _located_ids(export: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from stationlake.functions.duck_sql import with_views
 from stationlake.operators.conform import CONFORMED_HISTORY_SQL, CONFORMED_REALTIME_SQL
 from stationlake.operators.joins import checked_broadcast_join
 from stationlake.operators.stations import STATION_DIMENSION_SQL, in_service_area, located_dimension
+from stationlake.session import materialize
 from stationlake.schemas import CURATED_COLUMNS
 
 HISTORY_STATUSES = ("OPEN", "CLOSED")
@@ -93,6 +94,7 @@ def first_failed_rule(rules) -> Column:
 def rejected_rows_by_rule(conformed_history: DataFrame, conformed_realtime: DataFrame,
                           dimension: DataFrame) -> DataFrame:
     """Rows of each feed counted by the first validation rule they fail (or ``kept``)."""
+    dimension = materialize(dimension)
     dim_rows = dimension.count()
 
     def audit(conformed: DataFrame, feed: str, rules) -> DataFrame:
@@ -107,7 +109,7 @@ def rejected_rows_by_rule(conformed_history: DataFrame, conformed_realtime: Data
 def unknown_station_ids(conformed_history: DataFrame, conformed_realtime: DataFrame,
                         dimension: DataFrame) -> DataFrame:
     """Ids used by readings but absent from the dimension, with the readings each feed loses."""
-    dim_ids = dimension.select("station_id")
+    dim_ids = materialize(dimension.select("station_id"))
     dim_rows = dim_ids.count()
 
     def lost(conformed: DataFrame, feed: str) -> DataFrame:

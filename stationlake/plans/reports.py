@@ -176,6 +176,9 @@ _OPEN_VIEW = ("view", f"SELECT {_VIEW_SELECT} FROM ({CLEAN_HISTORY_SQL}) c WHERE
 _LIVE_VIEW = ("view", f"SELECT {_VIEW_SELECT} FROM ({CLEAN_REALTIME_SQL}) c")
 
 
+OPEN_VIEW_SQL = _OPEN_VIEW[1]
+
+
 def _on_open(body: str) -> str:
     return with_views(body, _OPEN_VIEW)
 

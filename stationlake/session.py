@@ -62,3 +62,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/stationlake-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for small results that several later steps reuse (the station
+    dimension): it is computed once, survives executor loss, and cuts the
+    lineage.  Without a checkpoint folder the DataFrame is returned as is.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
