@@ -1,4 +1,4 @@
-"""DuckDB expressions for the reference SQL that checks the Spark jobs.
+"""DuckDB expressions for the DuckDB check SQL that checks the Spark jobs.
 
 Each job that has an exact answer carries a DuckDB statement that
 computes the same result over the raw tables registered as views under

@@ -156,7 +156,7 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*.json.gz") -> Da
     return listing.select(relative_path(F.col("path"), root).alias("path"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 PENDING_ARCHIVES_SQL = """SELECT DISTINCT archive_date, path FROM archive_manifest
 WHERE archive_date NOT IN (SELECT DISTINCT archive_date FROM landed_history WHERE archive_date IS NOT NULL)"""

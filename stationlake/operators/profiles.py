@@ -108,7 +108,7 @@ def latest_station_state(curated: DataFrame) -> DataFrame:
     return latest.select("station_id", *[F.col(f"r.{f}").alias(f) for f in fields])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 def _profile_sql(feed: str, source: str) -> str:
     return f"""SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS rows,

@@ -82,7 +82,7 @@ def located_dimension(dimension: DataFrame) -> DataFrame:
     return dimension.where(in_service_area(F.col("lat"), F.col("lon")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 # The same results computed by DuckDB over the raw tables; tests compare the two.
 
 

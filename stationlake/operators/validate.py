@@ -121,7 +121,7 @@ def unknown_station_ids(conformed_history: DataFrame, conformed_realtime: DataFr
     return lost(conformed_history, "history").unionByName(lost(conformed_realtime, "realtime"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 
 _SQL_RULES = {

@@ -167,7 +167,7 @@ SCHEDULED_REPORTS = {
 }
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 # Each statement recomputes a report from the raw tables: the report view
 # is clean history with status OPEN (or clean realtime for the live view).
 
