@@ -43,7 +43,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, tables, name):
+def test_job_matches_duckdb_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), duck_for(folder), sql)

@@ -1,4 +1,4 @@
-"""Native expressions against plain-Python references."""
+"""Native expressions against plain-Python computations."""
 
 from __future__ import annotations
 
