@@ -1,4 +1,4 @@
-"""Each job with an exact answer equals its DuckDB DuckDB check SQL on real and odd tables."""
+"""Each job with an exact answer equals its DuckDB statement on real and odd tables."""
 
 from __future__ import annotations
 
