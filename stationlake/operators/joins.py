@@ -24,11 +24,11 @@ MAX_BROADCAST_ROWS = 2_000_000
 SALT_BUCKETS = 32
 
 
-def checked_broadcast_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
+def checked_broadcast_join(facts: DataFrame, dim: DataFrame, key, how: str = "left",
                            max_rows: int = MAX_BROADCAST_ROWS,
                            salt_buckets: int = SALT_BUCKETS,
                            dim_rows: int | None = None) -> DataFrame:
-    """Join ``facts`` to a dimension that is unique on ``key``.
+    """Join ``facts`` to a dimension that is unique on ``key`` (a column name or a list).
 
     ``how`` is ``left``, ``inner`` or ``left_anti``.  Unless its row count
     is given, the dimension is materialized once (see
@@ -53,5 +53,6 @@ def salted_join(facts: DataFrame, dim: DataFrame, key: str, how: str, buckets: i
     """Shuffle join where each dimension row is copied to every salt value."""
     salted_facts = facts.withColumn("_salt", _row_salt(facts, buckets))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    joined = salted_facts.join(salted_dim, [key, "_salt"], how)
+    keys = [key] if isinstance(key, str) else list(key)
+    joined = salted_facts.join(salted_dim, [*keys, "_salt"], how)
     return joined.drop("_salt")
