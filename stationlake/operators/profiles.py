@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.duck_sql import with_views
-from stationlake.operators.joins import checked_broadcast_join
 from stationlake.operators.validate import CLEAN_HISTORY_SQL, CLEAN_REALTIME_SQL, CURATED_ROWS_SQL
 
 PROFILE_FEEDS = ("history", "realtime", "curated")
@@ -99,18 +98,16 @@ def duplicate_observations(curated: DataFrame) -> DataFrame:
 def latest_station_state(curated: DataFrame) -> DataFrame:
     """The most recent reading of every station, from either feed.
 
-    The latest time per station is a hash aggregate of one fixed-width
-    value (combined map-side, so a station with a third of all rows still
-    costs one value per task).  Readings are then joined back to it (the
-    per-station table is size-checked before it is broadcast) and only
-    the rows at that time are reduced to one, the greatest, which keeps
-    reruns identical without sorting all readings.
+    One pass: ``max`` of a struct led by ``ts_utc`` is a partial
+    aggregate, so each task reduces its split to one row per station
+    before the shuffle (a station holding a third of all rows still sends
+    one row per task).  Spark evaluates it with a sort inside each task,
+    which is bounded by the split size; a second scan to join back the
+    latest time would cost more.  Ties on ``ts_utc`` resolve to the
+    greatest remaining fields, which keeps reruns identical.
     """
     fields = ["ts_utc", "bikes", "capacity", "mechanical", "ebike", "status", "lat", "lon"]
-    latest_ts = curated.groupBy("station_id").agg(F.max("ts_utc").alias("ts_utc"))
-    at_latest = checked_broadcast_join(curated.select("station_id", *fields), latest_ts,
-                                       ["station_id", "ts_utc"], "inner")
-    latest = at_latest.groupBy("station_id").agg(F.max(F.struct(*fields)).alias("r"))
+    latest = curated.groupBy("station_id").agg(F.max(F.struct(*fields)).alias("r"))
     return latest.select("station_id", *[F.col(f"r.{f}").alias(f) for f in fields])
 
 
