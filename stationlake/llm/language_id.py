@@ -25,8 +25,6 @@ LETTERS = 100
 BLOCK_SYMBOLS = 1024
 UNDETERMINED = "und"
 
-PREDICTION = "doc_id long, lang_pred string, score double"
-
 
 def labelled_passages(docs: DataFrame, learn: Column, text_col: str, lang_col: str, id_col: str) -> dict[str, list[str]]:
     """A bounded sample of labelled text: passages of ``SAMPLE_DOCUMENTS`` documents per language.
@@ -165,20 +163,23 @@ class CrossParser:
 
 
 def identify_languages(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-                       lang_col: str = "lang") -> DataFrame:
+                       lang_col: str = "lang", carry: bool = False) -> DataFrame:
     """Predict the language of every text, learning from the rows that ``learn`` selects.
 
     Returns one row per input row: ``doc_id``, ``lang_pred`` (a label of the
     sample, or ``und`` for null texts and texts without a letter) and
     ``score`` from 0 to 1.  Whole texts are parsed.  A tie goes to the first
     label in alphabetical order.  Without labelled rows every text is ``und``.
+    With ``carry`` the whole input row comes along as the struct ``row``.
     The sample that reaches the driver is at most ``SAMPLE_DOCUMENTS``
     passages of ``PASSAGE_CHARS`` characters for each label.
     """
     sample = labelled_passages(docs, F.lit(True) if learn is None else learn, text_col, lang_col, id_col)
     shared = docs.sparkSession.sparkContext.broadcast(CrossParser(sample))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(_predictions(shared), PREDICTION)
+    row = [F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")] if carry else []
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *row)
+    found = texts.select("doc_id", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), *(["row"] if carry else []))
+    return texts.mapInArrow(_predictions(shared), found.schema)
 
 
 def _predictions(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -186,6 +187,6 @@ def _predictions(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         for batch in batches:
             for part in (batch.slice(start, 2000) for start in range(0, batch.num_rows, 2000)):
                 languages, scores = shared.value.predict([text or "" for text in part[1].to_pylist()])
-                yield pa.RecordBatch.from_arrays([part[0], pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                                 ["doc_id", "lang_pred", "score"])
+                columns = [part[0], pa.array(languages, pa.string()), pa.array(scores, pa.float64()), *part.columns[2:]]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", *part.schema.names[2:]])
     return run

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import content_sort, language_id, minhash, packing
+from stationlake.llm import (content_sort, conversations, language_id, main_text, minhash, packing, phrase_index,
+                             pitman_yor, sentence_spans, suffixes)
 from stationlake.session import apply_defaults
 from stationlake.sources.tables import read_table
 
@@ -38,11 +39,34 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score")
 
 
+def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model of six sevenths of them, beside a unigram baseline."""
+    scored = pitman_yor.score_texts(documents(spark, folder), learn=~held_out(7))
+    return scored.select("doc_id", held_out(7).alias("held_out"), *scored.columns[1:])
+
+
+def conversation_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Chat logs as training text, without snapshots of conversations that went on."""
+    return conversations.format_conversations(read_table(apply_defaults(spark), folder, "conversations"))
+
+
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts."""
     return content_sort.equal_texts(documents(spark, folder))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_table(apply_defaults(spark), folder, "pages").select("page_id", "url", "html")
+    found = main_text.extract_main_text(pages)
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def unrepeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of sentences that an earlier one has."""
+    return sentence_spans.remove_repeated_sentences(documents(spark, folder))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles."""
     return minhash.near_duplicates(documents(spark, folder), shingle_words=2, percent=80)
@@ -53,3 +77,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(documents(spark, folder), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark, by windows of ten words."""
+    return phrase_index.contamination(documents(spark, folder), read_table(spark, folder, "benchmark"), size=10)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of every document that stand in an earlier one."""
+    return suffixes.repeated_passages(documents(spark, folder))
