@@ -11,6 +11,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Tokens that a task packs at once (4 bytes each in memory).
 WINDOW_TOKENS = 4_000_000
@@ -32,8 +34,8 @@ PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequ
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit bytes, tokenised when first asked for.
 
-    For tokenizers that lower-case text and split it at white space and
-    between letters and punctuation: words that differ in case or in a final
+    For byte-level tokenizers that lower-case text and split it at white
+    space and between letters and punctuation: words that differ in case or in a final
     comma or full stop share their work.
     """
 
@@ -41,16 +43,20 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
+        self.letters = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(b".,")
         plain = core.lower()
-        if not core.isalpha():  # not only ASCII letters
+        text = plain.decode("utf-8", "replace")
+        if not text.isalpha() or text != text.lower() or not is_normalized("NFC", text):
             found = self._packed(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
         elif plain != word:
             found = self[plain] + (self[word[len(core):]] if len(core) < len(word) else b"")
         else:
-            found = self._packed([token.id for token in self.model.tokenize(word.decode())])
+            if not text.isascii():
+                text = self.letters.pre_tokenize_str(text)[0][0]
+            found = self._packed([token.id for token in self.model.tokenize(text)])
         self[word] = found
         return found
 
