@@ -20,20 +20,21 @@ POLL_TIME_OUTPUT = "yyyy-MM-dd HH:mm:ss"
 
 
 def text_to_long(c: Column) -> Column:
-    """Integer text (surrounding spaces and leading zeros allowed) as BIGINT, else NULL."""
+    """Integer text (surrounding white space and leading zeros allowed) as BIGINT, else NULL."""
     return c.cast("string").try_cast("bigint")
 
 
+def is_one_json_value(text: Column) -> Column:
+    """True when the whole text is one well-formed JSON value, with nothing before or after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(F.try_parse_json(text).isNotNull() & alone, F.lit(False))
+
+
 def long_to_int(c: Column) -> Column:
     """A 64-bit integer narrowed to INT, NULL when outside the 32-bit range."""
     return F.when(c.between(INT32_MIN, INT32_MAX), c.cast("int"))
 
 
-def text_to_int(c: Column) -> Column:
-    """Integer text or number as INT, NULL when unreadable or out of range."""
-    return long_to_int(text_to_long(c))
-
-
 def parse_poll_time(c: Column) -> Column:
     """Poll-time text as a UTC timestamp; NULL for anything else."""
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in POLL_TIME_FORMATS])

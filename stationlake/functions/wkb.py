@@ -65,30 +65,3 @@ def wkb_lon(blob: Column) -> Column:
 def wkb_lat(blob: Column) -> Column:
     """Latitude of a 2-D WKB point read at the fixed little-endian offset."""
     return le_double_at(blob, LAT_OFFSET)
-
-
-def point_wkb(lon: Column, lat: Column) -> Column:
-    """Little-endian WKB for a point, from two doubles (the inverse of the decoders).
-
-    Used to publish or test points; bits come from the IEEE layout, built
-    natively as well.
-    """
-    def le_hex(x: Column) -> Column:
-        bits = _double_bits(x)
-        hexed = F.lpad(F.hex(bits), 16, "0")
-        return F.concat(*[F.substring(hexed, 2 * k + 1, 2) for k in range(7, -1, -1)])
-
-    return F.unhex(F.concat(F.lit("0101000000"), le_hex(lon), le_hex(lat)))
-
-
-def _double_bits(x: Column) -> Column:
-    """IEEE-754 bits of a finite, normal double as a signed long."""
-    sign = F.when(x < 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    ax = F.abs(x)
-    exp = F.floor(F.log2(ax)).cast("bigint")
-    # log2 may be off by one near powers of two; correct it exactly.
-    exp = F.when(F.pow(F.lit(2.0), exp) > ax, exp - 1).when(F.pow(F.lit(2.0), exp + 1) <= ax, exp + 1).otherwise(exp)
-    frac = ((ax / F.pow(F.lit(2.0), exp) - 1.0) * F.lit(float(1 << 52))).cast("bigint")
-    body = F.shiftleft(exp + 1023, 52).bitwiseOR(frac)
-    return F.when(ax == 0, F.lit(0).cast("bigint")).otherwise(
-        F.when(sign == 1, body.bitwiseOR(F.lit(-(1 << 63)))).otherwise(body))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from stationlake.functions.parsing import text_to_long
+from stationlake.functions.parsing import is_one_json_value, text_to_long
 from stationlake.operators.joins import checked_broadcast_join
 
 # Keys of a station object in an archive line.
@@ -26,15 +26,15 @@ ARCHIVE_OBJECT_KEYS = ["number", "contract_name", "status", "bike_stands", "avai
                        "available_bikes", "last_update", "download_date"]
 STATION_OBJECTS = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in ARCHIVE_OBJECT_KEYS]))
 
-# Epoch bounds beyond which a value is treated as unreadable rather than overflowing.
-_MAX_EPOCH_SECONDS = 100_000_000_000
-_MAX_EPOCH_MILLIS = _MAX_EPOCH_SECONDS * 1000
+# Largest epochs that a microsecond timestamp can hold; beyond them a value is unreadable.
+_MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
+_MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 
 
 def parse_line(line: Column) -> tuple[Column, Column]:
     """``(parsed, objects)`` for a line: whether it is an array of objects, and the objects."""
     objects = F.from_json(line, STATION_OBJECTS)
-    is_array = F.json_array_length(line).isNotNull() & F.rtrim(line).endswith("]")
+    is_array = is_one_json_value(line) & F.json_array_length(line).isNotNull()
     parsed = is_array & objects.isNotNull() & ~F.exists(objects, lambda o: o.isNull())
     return F.coalesce(parsed, F.lit(False)), F.when(parsed, objects)
 
@@ -54,8 +54,7 @@ def line_summary(lines: DataFrame) -> DataFrame:
 
 def explode_snapshots(lines: DataFrame) -> DataFrame:
     """One row per object of every parsed line: ``path, line_no, pos, number_text``."""
-    parsed = parsed_lines(lines).where("parsed")
-    return parsed.select("path", "line_no", F.posexplode("objects").alias("pos", "o")) \
+    return parsed_lines(lines).select("path", "line_no", F.posexplode("objects").alias("pos", "o")) \
         .select("path", "line_no", F.col("pos").cast("int").alias("pos"),
                 F.col("o.number").alias("number_text"))
 
@@ -87,7 +86,7 @@ def archive_dates(manifest: DataFrame) -> DataFrame:
 
 def normalize_archive(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Typed raw history rows from every parsed line, labelled with the path's archive date."""
-    objects = parsed_lines(lines).where("parsed").select("path", F.explode("objects").alias("o"))
+    objects = parsed_lines(lines).select("path", F.explode("objects").alias("o"))
     labelled = checked_broadcast_join(objects, archive_dates(manifest), "path", "left")
     return normalize_objects(labelled).drop("path")
 
@@ -99,57 +98,56 @@ def pending_archives(manifest: DataFrame, landed_dates: DataFrame) -> DataFrame:
                                   "archive_date", "left_anti")
 
 
-_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:/*"
+_STORE = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
 
 def relative_path(file_uri: Column, root: str) -> Column:
-    """``file_uri`` relative to ``root``, ignoring the URI scheme and extra leading slashes."""
-    norm_root = _strip_scheme_py(root).rstrip("/") + "/"
-    stripped = F.regexp_replace(file_uri, _SCHEME, "/")
-    return F.when(stripped.startswith(norm_root), F.substring(stripped, len(norm_root) + 1, 1 << 30))
+    """``file_uri`` relative to ``root``, comparing paths without their scheme and host.
+
+    Spark lists ``/data/x`` as ``hdfs://host:port/data/x``, so a root may be
+    given either way.
+    """
+    below = re.sub(_STORE, "", root).rstrip("/") + "/"
+    path = F.regexp_replace(file_uri, _STORE, "")
+    return F.when(path.startswith(below), F.substring(path, len(below) + 1, 1 << 30))
 
 
-def _strip_scheme_py(path: str) -> str:
-    """A path or URI as ``/host-or-bucket/...`` without its scheme, as Spark lists it."""
-    return "/" + re.sub(_SCHEME, "", path).lstrip("/")
+def decoded(uri: Column) -> Column:
+    """A percent-encoded URI as plain text; a plus sign stays one."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def scan_archive_files(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
     """Text lines ``path, line`` of gzip archive files under ``root`` in one parallel scan.
 
     ``paths`` (relative to ``root``) restricts the scan; by default every
-    ``*.json.gz`` file under ``root`` is read.  Gzip files do not split,
+    ``*json.gz`` file under ``root`` is read.  Gzip files do not split,
     so each file is read whole by one task, in line order.
     """
     reader = spark.read.format("text")
     if paths is None:
-        df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json.gz").load(root)
+        df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*json.gz").load(root)
     elif not paths:
         return spark.createDataFrame([], "path string, line string")
     else:
         df = reader.load([f"{root.rstrip('/')}/{p}" for p in paths])
-    return df.select(relative_path(F.col("_metadata.file_path"), root).alias("path"),
+    return df.select(relative_path(decoded(F.col("_metadata.file_path")), root).alias("path"),
                      F.col("value").alias("line"))
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Add 0-based ``line_no`` within each file to scanned ``path, line`` rows.
+def read_archives(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """Every line of the archive files: ``path, line_no, parsed, n_objects``.
 
-    Rows of one file arrive in order from one task, so an id taken right
-    after the scan orders them; the window then shuffles by file, which
-    moves each file's lines to one task, the same unit the scan used.
+    One task reads a file in order, so an id taken right after the scan
+    orders its lines.  Lines are parsed before they are numbered: the window
+    moves a few numbers for each line, never its text.
     """
-    with_id = scanned.withColumn("_id", F.monotonically_increasing_id())
-    w = Window.partitionBy("path").orderBy("_id")
-    return with_id.select("path", (F.row_number().over(w) - 1).cast("long").alias("line_no"), "line")
-
-
-def read_archives(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
-    """Every line of the archive files: ``path, line_no, parsed, n_objects``."""
-    return line_summary(number_lines(scan_archive_files(spark, root, paths)))
+    scanned = scan_archive_files(spark, root, paths).withColumn("line_no", F.monotonically_increasing_id())
+    order = Window.partitionBy("path").orderBy("line_no")
+    return line_summary(scanned).withColumn("line_no", (F.row_number().over(order) - 1).cast("long"))
 
 
-def list_files(spark: SparkSession, root: str, pattern: str = "*.json.gz") -> DataFrame:
+def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """Relative paths of the files under ``root`` matching ``pattern`` (contents are not read)."""
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", pattern).load(root).select("path"))

@@ -33,26 +33,34 @@ def quality_profiles(labelled: DataFrame) -> DataFrame:
 
     rows, distinct non-NULL stations, NULL counts of bikes, capacity,
     lat and lon, and the time range.  A feed with no rows gives rows 0,
-    stations 0 and NULL for the rest.
+    stations 0 and NULL for the rest.  Rows are first combined per station,
+    so that stations are counted without a copy of every row.
     """
-    aggs = []
+    nulls = ["bikes", "capacity", "lat", "lon"]
+    per_station, totals = [], []
     for feed in PROFILE_FEEDS:
         mine = F.lit(True) if feed == "curated" else (F.col("feed") == feed)
 
         def only(c: Column) -> Column:
             return F.when(mine, c)
 
-        aggs += [
+        per_station += [
             F.count_if(mine).alias(f"{feed}__rows"),
-            F.count_distinct(only(F.col("station_id"))).alias(f"{feed}__stations"),
-            *[F.sum(only(F.col(c).isNull().cast("long"))).alias(f"{feed}__null_{c}")
-              for c in ("bikes", "capacity", "lat", "lon")],
+            *[F.sum(only(F.col(c).isNull().cast("long"))).alias(f"{feed}__null_{c}") for c in nulls],
             F.min(only(F.col("ts_utc"))).alias(f"{feed}__min_ts"),
             F.max(only(F.col("ts_utc"))).alias(f"{feed}__max_ts"),
         ]
+        seen = F.col("station_id").isNotNull() & (F.col(f"{feed}__rows") > 0)
+        totals += [
+            F.coalesce(F.sum(f"{feed}__rows"), F.lit(0)).alias(f"{feed}__rows"),
+            F.count_if(seen).alias(f"{feed}__stations"),
+            *[F.sum(f"{feed}__null_{c}").alias(f"{feed}__null_{c}") for c in nulls],
+            F.min(f"{feed}__min_ts").alias(f"{feed}__min_ts"),
+            F.max(f"{feed}__max_ts").alias(f"{feed}__max_ts"),
+        ]
     metrics = ["rows", "stations", "null_bikes", "null_capacity", "null_lat", "null_lon",
                "min_ts", "max_ts"]
-    return _stack(labelled.agg(*aggs), PROFILE_FEEDS, metrics)
+    return _stack(labelled.groupBy("station_id").agg(*per_station).agg(*totals), PROFILE_FEEDS, metrics)
 
 
 def profile_clean_feeds(history: DataFrame, realtime: DataFrame) -> DataFrame:

@@ -40,8 +40,10 @@ def decode_station_coordinates(export: DataFrame) -> DataFrame:
 def _located_ids(export: DataFrame) -> DataFrame:
     """Export rows with an integer id and both coordinates present."""
     decoded = decode_station_coordinates(export)
+    # Only spaces may surround a code; other white space makes it another text.
+    code = F.when(~F.col("stationcode").rlike(r"[\t-\r]"), F.col("stationcode"))
     return (decoded
-            .select(text_to_long(F.col("stationcode")).alias("station_id"), "lat", "lon")
+            .select(text_to_long(code).alias("station_id"), "lat", "lon")
             .where(F.col("station_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 

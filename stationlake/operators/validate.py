@@ -113,10 +113,9 @@ def unknown_station_ids(conformed_history: DataFrame, conformed_realtime: DataFr
     dim_rows = dim_ids.count()
 
     def lost(conformed: DataFrame, feed: str) -> DataFrame:
-        ids = conformed.select("station_id").where(F.col("station_id") > 0)
-        missing = checked_broadcast_join(ids, dim_ids, "station_id", "left_anti", dim_rows=dim_rows)
-        return missing.groupBy("station_id").agg(F.count("*").alias("readings")) \
-            .select(F.lit(feed).alias("feed"), "station_id", "readings")
+        readings = conformed.where(F.col("station_id") > 0).groupBy("station_id").agg(F.count("*").alias("readings"))
+        missing = checked_broadcast_join(readings, dim_ids, "station_id", "left_anti", dim_rows=dim_rows)
+        return missing.select(F.lit(feed).alias("feed"), "station_id", "readings")
 
     return lost(conformed_history, "history").unionByName(lost(conformed_realtime, "realtime"))
 

@@ -33,6 +33,9 @@ def curate(spark: SparkSession, raw_history: DataFrame, raw_realtime: DataFrame,
            curated_path: str, profiles_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the curated table and return it read back, with its quality profiles.
 
+    Once a stream appends the live feed to the table, that partition is the
+    stream's alone and only history is replaced.
+
     The profiles are computed from the written files, which is one scan
     of the new table instead of three passes over the raw feeds; the
     live feed is told apart by its NULL status.  When ``profiles_path``
@@ -40,7 +43,8 @@ def curate(spark: SparkSession, raw_history: DataFrame, raw_realtime: DataFrame,
     """
     apply_defaults(spark)
     history, realtime = clean_feeds(raw_history, raw_realtime, export)
-    io.write_curated(history.unionByName(realtime), curated_path)
+    streamed = io.live_feed_is_streamed(spark, curated_path)
+    io.write_curated(history if streamed else history.unionByName(realtime), curated_path, keep_live=streamed)
     table = io.read_curated_table(spark, curated_path)
     quality = profiles.profile_curated(table)
     if profiles_path:

@@ -5,8 +5,8 @@ One run handles every pending archive of the manifest:
 1. Archives whose archive date already has raw history rows are skipped
    (an anti-join of the manifest with the landed dates).
 2. The pending files that exist are read in one parallel scan; each line
-   is parsed once and the parsed lines are checkpointed to shared
-   storage, so the two uses below do not decompress and parse again.
+   is parsed once and the parsed lines are written to shared storage as
+   compressed Parquet, so the two uses below do not decompress and parse again.
 3. A file with any unparsable line fails as a whole; a missing file
    fails too.  Failures never stop the other archives.
 4. Objects of the good files are flattened and written as ZSTD Parquet,
@@ -14,42 +14,49 @@ One run handles every pending archive of the manifest:
 5. The written partitions are read back and counted per archive date;
    the counts must equal what was parsed.
 
-If the one-scan read itself fails (an unreadable gzip stream, say), the
-archives are retried one by one and the ones that still fail are
-reported as failed.
+If the scan meets a corrupt file, its files are read again in halves until
+the corrupt ones stand alone; those are reported as failed.  Any other
+error ends the run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import archives
 from stationlake.operators.joins import checked_broadcast_join
-from stationlake.session import apply_defaults
+from stationlake.session import apply_defaults, materialize
 from stationlake.sources import lake as io
 
 REPORT_SCHEMA = "archive_date string, path string, state string, bad_lines bigint, rows bigint"
 
 
 def _parse_files(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    """Checkpointed ``path, parsed, objects`` of every line of ``paths``."""
+    """``path, parsed, objects`` of every line of ``paths``, written once to shared storage."""
     scanned = archives.scan_archive_files(spark, root, paths)
     parsed, objects = archives.parse_line(F.col("line"))
-    return scanned.select("path", parsed.alias("parsed"), objects.alias("objects")).checkpoint(eager=True)
+    return materialize(scanned.select("path", parsed.alias("parsed"), objects.alias("objects")))
 
 
-def _parse_each(spark: SparkSession, root: str, paths: list[str]) -> tuple[DataFrame | None, list[str]]:
-    """Fallback: parse archive by archive; return the readable ones and the unreadable paths."""
-    good, unreadable = None, []
-    for p in paths:
-        try:
-            one = _parse_files(spark, root, [p])
-        except Exception:  # an unreadable archive fails alone
-            unreadable.append(p)
-            continue
-        good = one if good is None else good.unionByName(one)
-    return good, unreadable
+def _parse_readable(spark: SparkSession, root: str, paths: list[str]) -> tuple[DataFrame | None, list[str]]:
+    """Parse the files that can be read; return their lines and the paths of the others.
+
+    A scan fails as a whole when one of its files is corrupt, so its files
+    are then read in halves until the corrupt ones stand alone.
+    """
+    try:
+        return _parse_files(spark, root, paths), []
+    except Exception as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+    if len(paths) == 1:
+        return None, paths
+    halves = [_parse_readable(spark, root, part) for part in (paths[:len(paths) // 2], paths[len(paths) // 2:])]
+    good = [lines for lines, _ in halves if lines is not None]
+    return reduce(DataFrame.unionByName, good) if good else None, halves[0][1] + halves[1][1]
 
 
 def ingest_archives(spark: SparkSession, manifest: DataFrame, archive_root: str,
@@ -59,23 +66,20 @@ def ingest_archives(spark: SparkSession, manifest: DataFrame, archive_root: str,
     ``state`` is ``skipped`` (its date already had rows), ``failed``
     (missing file, unparsable line or unreadable file) or ``landed``.
     ``bad_lines`` counts unparsable lines of an existing unskipped file;
-    ``rows`` is the number of rows landed for a landed archive.
+    ``rows`` is the number of rows landed for a landed archive.  A path that
+    the manifest lists under several dates belongs to the first of them, and
+    a date that has rows is never written again.
     """
     apply_defaults(spark)
-    entries = manifest.select("archive_date", "path").distinct()
-    landed_before = io.landed_archive_dates(spark, raw_history_path).checkpoint(eager=True)
+    entries = archives.archive_dates(manifest).select("archive_date", "path")
+    landed_before = materialize(io.landed_archive_dates(spark, raw_history_path))
     pending = archives.pending_archives(entries, landed_before)
 
     # The work list is a list of file names, like any file-source listing.
-    pending_paths = sorted({r.path for r in pending.select("path").distinct().collect()})
     existing = archives.list_files(spark, archive_root).select("path").distinct()
     found = [r.path for r in checked_broadcast_join(pending.select("path").distinct(), existing,
                                                     "path", "inner").collect()]
-    unreadable: list[str] = []
-    try:
-        parsed = _parse_files(spark, archive_root, found)
-    except Exception:
-        parsed, unreadable = _parse_each(spark, archive_root, found)
+    parsed, unreadable = _parse_readable(spark, archive_root, sorted(found))
     if parsed is None:
         parsed = spark.createDataFrame([], "path string, parsed boolean, objects " +
                                        archives.STATION_OBJECTS.simpleString())
@@ -87,8 +91,8 @@ def ingest_archives(spark: SparkSession, manifest: DataFrame, archive_root: str,
     files = checked_broadcast_join(found_df, per_file, "path", "left").select(
         "path", "unreadable",
         F.when(~F.col("unreadable"), F.coalesce("bad_lines", F.lit(0))).cast("long").alias("bad_lines"),
-        F.when(~F.col("unreadable"), F.coalesce("objects", F.lit(0))).alias("objects")
-    ).checkpoint(eager=True)
+        F.when(~F.col("unreadable"), F.coalesce("objects", F.lit(0))).alias("objects"))
+    files = materialize(files)
     good = files.where((F.col("bad_lines") == 0) & ~F.col("unreadable")).select("path")
 
     objects = checked_broadcast_join(parsed.where("parsed"), good, "path", "inner") \
@@ -123,7 +127,7 @@ def _verify_read_back(spark, raw_history_path, files, good, manifest, written_da
               .join(F.broadcast(written_dates), "archive_date")
               .groupBy("archive_date").agg(F.count("*").alias("actual")))
     mismatched = expected.join(actual, "archive_date", "full_outer") \
-        .where(~F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)))
+        .where(F.coalesce("expected", F.lit(0)) != F.coalesce("actual", F.lit(0)))
     if mismatched.limit(1).count():
         raise RuntimeError("raw history read back does not match the landed archives")
 

@@ -21,11 +21,12 @@ def refresh_lake(spark: SparkSession, lake: io.Lake, station_export: DataFrame,
                  archive_root: str) -> DataFrame:
     """Run land → ingest → curate → report and return ``step, item, state, rows`` rows."""
     apply_defaults(spark)
+    there = io.read_stations(spark, lake.raw_stations).limit(1).count() > 0
     io.land_parquet(station_export, lake.raw_stations)
     stations = io.read_stations(spark, lake.raw_stations)
     landed = stations.agg(F.count("*").alias("rows")).select(
         F.lit("land_stations").alias("step"), F.lit("raw/stations").alias("item"),
-        F.lit("landed").alias("state"), "rows").checkpoint(eager=True)
+        F.lit("skipped" if there else "landed").alias("state"), "rows").checkpoint(eager=True)
 
     archives = ingest.ingest_archives(spark, manifest, archive_root, lake.raw_history).select(
         F.lit("ingest_archives").alias("step"), F.col("path").alias("item"), "state", "rows"

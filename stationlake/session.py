@@ -65,13 +65,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once to the shared checkpoint folder, as compressed Parquet, and read it from there.
 
-    Used for small results that several later steps reuse (the station
-    dimension): it is computed once, survives executor loss, and cuts the
-    lineage.  Without a checkpoint folder the DataFrame is returned as is.
+    Used for results that several later steps reuse (the station dimension,
+    parsed archive lines): they are computed once, survive executor loss,
+    and cut the lineage.  Without a checkpoint folder the DataFrame is
+    returned as is.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
         return df
-    return df.checkpoint(eager=True)
+    path = run_folder(spark, "step")
+    df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)

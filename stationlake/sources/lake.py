@@ -119,9 +119,28 @@ def landed_archive_dates(spark: SparkSession, raw_history_path: str) -> DataFram
 
 # ---------------------------------------------------------------- curated zone
 
-def write_curated(rows: DataFrame, path: str) -> None:
-    """Replace the whole curated table, partitioned by status (NULL in its own partition)."""
-    rows.write.mode("overwrite").partitionBy("status").parquet(path)
+# Folder of the live feed inside the curated table: its rows have no status.
+LIVE_PARTITION = "status=__HIVE_DEFAULT_PARTITION__"
+
+
+def write_curated(rows: DataFrame, path: str, keep_live: bool = False) -> None:
+    """Replace the whole curated table, partitioned by status (NULL in its own partition).
+
+    With ``keep_live`` only the partitions present in ``rows`` are replaced.
+    """
+    mode = "dynamic" if keep_live else "static"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("status").parquet(path)
+
+
+def live_feed_is_streamed(spark: SparkSession, path: str) -> bool:
+    """Whether a stream writes the live partition of the curated table (it keeps a log there)."""
+    try:
+        spark.read.format("binaryFile").load(f"{path.rstrip('/')}/{LIVE_PARTITION}/_spark_metadata")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
 
 
 def read_curated_table(spark: SparkSession, path: str) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from stationlake.functions.parsing import five_minute_floor, format_poll_time, text_to_long
+from stationlake.functions.parsing import five_minute_floor, format_poll_time, is_one_json_value, text_to_long
 from stationlake.operators.joins import checked_broadcast_join
 from stationlake.schemas import EVENT_COLUMNS
+from stationlake.session import materialize
 
 # Fields of one API record; counts are read as text so quoted numbers survive.
 API_RECORD = T.StructType([
@@ -35,7 +36,8 @@ COUNT_FIELDS = ["capacity", "numbikesavailable", "mechanical", "ebike"]
 
 def page_results(body: Column) -> Column:
     """The records of a page body; NULL when the body is not a JSON object."""
-    return F.when(F.json_object_keys(body).isNotNull(), F.from_json(body, API_BODY)["results"])
+    is_object = is_one_json_value(body) & F.json_object_keys(body).isNotNull()
+    return F.when(is_object, F.from_json(body, API_BODY)["results"])
 
 
 def page_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -77,15 +79,22 @@ def assign_polls(pages: DataFrame, bucket: str = "hour") -> DataFrame:
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
-    """Pages of each poll before its first failed, unparsable or empty page."""
-    polled = assign_polls(pages).where(F.col("poll_start").isNotNull())
+    """Pages of each poll before its first failed, unparsable or empty page.
+
+    Polls are worked out on narrow rows; page bodies only meet the result by
+    ``page_id``.
+    """
     results = page_results(F.col("body"))
-    bad = (F.col("http_status") != 200) | results.isNull() | (F.size(results) == 0)
+    unusable = (F.col("http_status") != 200) | results.isNull() | (F.size(results) == 0)
+    narrow = materialize(pages.select("page_id", "polled_at", "page_offset", unusable.alias("_bad")))
+    polled = assign_polls(narrow).where(F.col("poll_start").isNotNull())
+    bad = F.col("_bad")
     w = Window.partitionBy("poll_start")
     first_bad = F.min(F.when(bad, F.col("page_offset"))).over(w)
-    return polled.withColumn("_first_bad", first_bad) \
+    kept = polled.withColumn("_first_bad", first_bad) \
         .where(F.col("_first_bad").isNull() | (F.col("page_offset") < F.col("_first_bad"))) \
-        .drop("_first_bad")
+        .select("page_id", "poll_start")
+    return checked_broadcast_join(pages, kept, "page_id", "inner")
 
 
 def _count_or_zero(text: Column) -> Column:

@@ -8,6 +8,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationlake.operators import archives
@@ -107,3 +108,46 @@ def test_ingest_lands_skips_and_fails(spark):
         .orderBy("line_no").collect()
     assert [(r.line_no, r.parsed, r.n_objects) for r in lines] == \
         [(0, True, 2), (1, True, 0), (2, True, 1), (3, False, None)]
+
+
+def _raw_dates(spark, raw):
+    return {r.archive_date: r.rows for r in ingest.landed_row_counts(spark, raw).collect()}
+
+
+def test_path_under_two_dates_lands_once_and_a_rerun_keeps_every_row(spark, tmp_path):
+    root, raw = str(tmp_path / "src"), str(tmp_path / "raw")
+    _write_gz(root, "a/one.json.gz", [json.dumps([OBJ, OBJ, OBJ])])
+    _write_gz(root, "a/two.json.gz", [json.dumps([OBJ] * 5)])
+    manifest = spark.createDataFrame([("2017-03-01", "a/one.json.gz"), ("2017-03-01", "a/two.json.gz"),
+                                      ("2017-04-01", "a/one.json.gz")], "archive_date string, path string")
+    first = ingest.ingest_archives(spark, manifest, root, raw).collect()
+    assert sorted((r.archive_date, r.path, r.state, r.rows) for r in first) == \
+        [("2017-03-01", "a/one.json.gz", "landed", 3), ("2017-03-01", "a/two.json.gz", "landed", 5)]
+    again = ingest.ingest_archives(spark, manifest, root, raw).collect()
+    assert {r.state for r in again} == {"skipped"}
+    assert _raw_dates(spark, raw) == {"2017-03-01": 8}
+
+
+def test_odd_names_empty_dates_and_a_corrupt_file_do_not_stop_the_others(spark, tmp_path):
+    root, raw = str(tmp_path / "src"), str(tmp_path / "raw")
+    _write_gz(root, "b/with space+plus.json.gz", [json.dumps([OBJ])])
+    _write_gz(root, "b/other.jjson.gz", [json.dumps([OBJ]) + "\t"])
+    _write_gz(root, "b/empty.json.gz", ["[]", "[]"])
+    _write_gz(root, "b/twice.json.gz", [json.dumps([OBJ]) + json.dumps([OBJ])])
+    (tmp_path / "src" / "b" / "corrupt.json.gz").write_bytes(b"\x1f\x8b\x08\x00broken for the test")
+    names = {"with space+plus.json.gz": "2017-03-01", "other.jjson.gz": "2017-04-01", "empty.json.gz": "2017-05-01",
+             "twice.json.gz": "2017-06-01", "corrupt.json.gz": "2017-07-01"}
+    manifest = spark.createDataFrame([(date, f"b/{name}") for name, date in names.items()], "archive_date string, path string")
+    report = {r.path[2:]: (r.state, r.bad_lines, r.rows) for r in ingest.ingest_archives(spark, manifest, root, raw).collect()}
+    assert report == {"with space+plus.json.gz": ("landed", 0, 1), "other.jjson.gz": ("landed", 0, 1),
+                      "empty.json.gz": ("landed", 0, 0), "twice.json.gz": ("failed", 1, None),
+                      "corrupt.json.gz": ("failed", None, None)}
+    assert _raw_dates(spark, raw) == {"2017-03-01": 1, "2017-04-01": 1}
+
+
+@pytest.mark.parametrize("root, listed", [
+    ("/data/x", "hdfs://host:8020/data/x/a/b.gz"), ("hdfs:///data/x/", "hdfs://host:8020/data/x/a/b.gz"),
+    ("s3a://bucket/x", "s3a://bucket/x/a/b.gz"), ("/data/x", "file:///data/x/a/b.gz"), ("file:/data/x", "file:/data/x/a/b.gz")])
+def test_paths_are_relative_to_any_form_of_the_root(spark, root, listed):
+    row = spark.range(1).select(archives.relative_path(F.lit(listed), root).alias("path")).first()
+    assert row.path == "a/b.gz"

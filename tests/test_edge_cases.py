@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from stationlake.operators import conform, stations, validate
+from stationlake.operators import conform, profiles, stations, validate
 from stationlake.plans import reports
 from stationlake.schemas import CURATED, RAW_HISTORY, RAW_REALTIME, STATION_EXPORT
 
@@ -96,3 +96,15 @@ def test_report_edges(spark):
     empty_view = _view(spark, []).where(F.lit(False))
     assert reports.count_stations(empty_view).first().nb_stations == 0
     assert reports.approx_count_stations(empty_view).first().nb_stations == 0
+
+
+def test_profiles_count_each_station_once_over_both_feeds(spark):
+    at = [datetime(2024, 1, day) for day in (1, 2, 3)]
+    rows = [("history", 7, 1, 10, 48.5, 2.0, at[1]), ("history", 7, None, 10, 48.5, 2.0, at[0]),
+            ("realtime", 7, 3, None, 48.5, None, at[2]), ("realtime", None, 3, 5, None, None, None)]
+    labelled = spark.createDataFrame(rows, "feed string, station_id int, bikes int, capacity int, lat double, lon double, ts_utc timestamp")
+    found = {r.feed: tuple(r)[1:] for r in profiles.quality_profiles(labelled).collect()}
+    assert found == {"history": (2, 1, 1, 0, 0, 0, at[0], at[1]), "realtime": (2, 1, 0, 1, 1, 2, at[2], at[2]),
+                     "curated": (4, 1, 1, 1, 1, 2, at[0], at[2])}
+    nothing = {r.feed: tuple(r)[1:] for r in profiles.quality_profiles(labelled.limit(0)).collect()}
+    assert set(nothing.values()) == {(0, 0) + (None,) * 6}

@@ -9,7 +9,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from stationlake.functions.parsing import parse_poll_time, text_to_long
+from stationlake.functions.parsing import is_one_json_value, parse_poll_time, text_to_long
 from stationlake.functions.rounding import round_ratio
 from stationlake.functions.wkb import LAT_OFFSET, LON_OFFSET, le_double_at
 
@@ -73,3 +73,10 @@ def test_text_to_long_and_poll_time(spark):
     df = spark.createDataFrame([(t,) for t in times], "t string")
     got = [r[0] for r in df.select(F.date_format(parse_poll_time(F.col("t")), "yyyy-MM-dd HH:mm:ss")).collect()]
     assert got == ["2024-01-01 10:09:59", "2024-01-01 10:09:59", None, None]
+
+
+def test_only_one_whole_json_value_counts(spark):
+    texts = ['{"a":1}', ' [1, 2]\t', '{"a":1} x', '{"a":1}{"a":2}', "{'a':1}", "[1] ]", "[1][2]", "", None, "[1", '{"a":1},{"a":2}']
+    rows = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "n int, text string")
+    found = rows.select("n", is_one_json_value(F.col("text")).alias("whole")).orderBy("n").collect()
+    assert [r.whole for r in found] == [True, True] + [False] * 9

@@ -98,3 +98,24 @@ def test_stream_clean_realtime_counts_each_file_once(spark, sf0001, tmp_path):
         realtime_stream.stream_clean_realtime(spark, src, dim, curated, ckpt).awaitTermination()
     appended = io.read_curated_table(spark, curated)
     assert _rows(appended) == _rows(from_tables.clean_realtime(spark, sf0001))
+
+
+def test_batch_and_stream_share_the_curated_table_in_any_order(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "realtime_landed")
+    files = sorted(r[0] for r in raw.select("landed_file").distinct().collect())
+    late = F.col("landed_file") >= files[len(files) // 2]
+    src, curated, ckpt = (str(tmp_path / n) for n in ("raw", "curated", "ckpt"))
+    export = read_table(spark, sf0001, "station_sites")
+    history = read_table(spark, sf0001, "landed_history")
+
+    def curate():
+        curation.curate(spark, history, io.read_raw_realtime(spark, src), export, curated)
+
+    for cond in (~late, late):
+        raw.where(cond).write.mode("append").partitionBy("landed_file").parquet(src)
+        curate()
+        realtime_stream.stream_clean_realtime(spark, src, stations.prepare_stations(export), curated, ckpt).awaitTermination()
+        curate()
+    table = io.read_curated_table(spark, curated)
+    assert _rows(table.where("status IS NULL")) == _rows(from_tables.clean_realtime(spark, sf0001))
+    assert table.where("status IS NOT NULL").count() == from_tables.clean_history(spark, sf0001).count()
