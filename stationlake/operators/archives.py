@@ -117,14 +117,16 @@ def decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def scan_archive_files(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+def scan_archive_files(spark: SparkSession, root: str, paths: list[str] | None = None,
+                       whole: bool = False) -> DataFrame:
     """Text lines ``path, line`` of gzip archive files under ``root`` in one parallel scan.
 
     ``paths`` (relative to ``root``) restricts the scan; by default every
     ``*json.gz`` file under ``root`` is read.  Gzip files do not split,
-    so each file is read whole by one task, in line order.
+    so each file is read whole by one task, in line order.  With ``whole``
+    a file is one row.
     """
-    reader = spark.read.format("text")
+    reader = spark.read.format("text").option("wholetext", whole)
     if paths is None:
         df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*json.gz").load(root)
     elif not paths:
@@ -147,6 +149,47 @@ def read_archives(spark: SparkSession, root: str, paths: list[str] | None = None
     return line_summary(scanned).withColumn("line_no", (F.row_number().over(order) - 1).cast("long"))
 
 
+def document_paths(lines: DataFrame) -> list[str]:
+    """Paths of the files that hold one JSON document over several lines.
+
+    An array line starts with a bracket and an object.  A document opens an
+    array of arrays: its first line that isn't blank is a bracket alone, or
+    is followed by another.  Each task reduces a file to one small row.
+    """
+    opens = F.col("line").rlike(r"^\s*\[\s*(\[|\z)")
+    openings = lines.select("path", opens.alias("document"), F.col("line").rlike(r"\S").alias("filled"),
+                            F.monotonically_increasing_id().alias("id"))
+    first = openings.where("filled").groupBy("path").agg(F.min_by("document", "id").alias("document"))
+    return [r.path for r in first.where("document").select("path").collect()]
+
+
+def document_objects(text: Column) -> Column:
+    """Station objects of a text that is one JSON array of arrays of objects; NULL for any other."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("\n,0]"))) == 2
+    arrays = F.from_json(text, T.ArrayType(STATION_OBJECTS), {"allowSingleQuotes": "false"})
+    broken = F.exists(arrays, lambda a: a.isNull() | F.exists(a, lambda o: o.isNull()))
+    return F.when(alone & F.json_array_length(text).isNotNull() & ~broken, F.flatten(arrays))
+
+
+def read_mixed_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Typed readings ``path, ...`` of archives in either layout, told apart by their content.
+
+    A file holds one array for each line, or one document over several
+    lines.  A bad line gives no rows; a document that isn't well-formed as a
+    whole gives none at all.  Lines are read one at a time; a document is
+    parsed as one value, so it has to fit into a task (2 GB of text at most).
+    """
+    lines = scan_archive_files(spark, root)
+    documents = document_paths(lines)
+    found = parsed_lines(lines.where(~F.col("path").isin(documents)).withColumn("line_no", F.lit(0)))
+    found = found.select("path", F.explode("objects").alias("o"))
+    if documents:
+        texts = scan_archive_files(spark, root, documents, whole=True)
+        found = found.unionByName(texts.select("path", F.explode(document_objects(F.col("line"))).alias("o")))
+    readings = normalize_objects(found)
+    return readings.select("path", *[c for c in readings.columns if c != "path"])
+
+
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """Relative paths of the files under ``root`` matching ``pattern`` (contents are not read)."""
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")

@@ -7,7 +7,7 @@ columns the feed lacks are typed NULLs.  No row is dropped here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.duck_sql import int_text, narrow_int, utc
@@ -19,9 +19,9 @@ def normalize_status(c):
     return F.upper(F.trim(c))
 
 
-def conform_history(raw_history: DataFrame) -> DataFrame:
-    """Raw history rows as curated columns (without coordinates), status normalised."""
-    return raw_history.select(
+def history_columns() -> list[Column]:
+    """Curated columns (without coordinates) of a raw history row, status normalised."""
+    return [
         F.col("station_id").cast("bigint").alias("station_id"),
         long_to_int(F.col("bike_stands")).alias("capacity"),
         long_to_int(F.col("available_bikes")).alias("bikes"),
@@ -31,14 +31,14 @@ def conform_history(raw_history: DataFrame) -> DataFrame:
         F.col("last_update").cast("timestamp").alias("ts_utc"),
         F.lit(None).cast("timestamp").alias("tbin_utc"),
         normalize_status(F.col("status")).alias("status"),
-    )
+    ]
 
 
-def conform_realtime(raw_realtime: DataFrame) -> DataFrame:
-    """Raw realtime rows as curated columns: ids, counts and times parsed, free docks derived."""
+def realtime_columns() -> list[Column]:
+    """Curated columns of a raw realtime row: ids, counts and times parsed, free docks derived."""
     capacity = long_to_int(F.col("capacity"))
     bikes = long_to_int(F.col("bikes"))
-    return raw_realtime.select(
+    return [
         text_to_long(F.col("station_id")).alias("station_id"),
         capacity.alias("capacity"),
         bikes.alias("bikes"),
@@ -48,7 +48,17 @@ def conform_realtime(raw_realtime: DataFrame) -> DataFrame:
         parse_poll_time(F.col("ts_utc")).alias("ts_utc"),
         parse_poll_time(F.col("tbin_utc")).alias("tbin_utc"),
         F.lit(None).cast("string").alias("status"),
-    )
+    ]
+
+
+def conform_history(raw_history: DataFrame) -> DataFrame:
+    """Raw history rows as curated columns (without coordinates)."""
+    return raw_history.select(*history_columns())
+
+
+def conform_realtime(raw_realtime: DataFrame) -> DataFrame:
+    """Raw realtime rows as curated columns (without coordinates)."""
+    return raw_realtime.select(*realtime_columns())
 
 
 # ---------------------------------------------------------------- DuckDB check SQL

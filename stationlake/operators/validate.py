@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.duck_sql import with_views
-from stationlake.operators.conform import CONFORMED_HISTORY_SQL, CONFORMED_REALTIME_SQL
+from stationlake.operators.conform import (CONFORMED_HISTORY_SQL, CONFORMED_REALTIME_SQL, history_columns,
+                                           realtime_columns)
 from stationlake.operators.joins import checked_broadcast_join
 from stationlake.operators.stations import STATION_DIMENSION_SQL, in_service_area, located_dimension
 from stationlake.session import materialize
@@ -106,6 +107,27 @@ def rejected_rows_by_rule(conformed_history: DataFrame, conformed_realtime: Data
     return both.groupBy("feed", "rule").agg(F.count("*").alias("rows"))
 
 
+def rejected_rows(raw_history: DataFrame, raw_realtime: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every raw row that validation drops, with its ``feed`` and the first ``rule`` it fails.
+
+    Raw values are untouched, but for station ids, which are text in both
+    feeds; columns that a feed lacks are NULL.
+    """
+    dimension = materialize(dimension)
+    dim_rows = dimension.count()
+
+    def failed(raw: DataFrame, feed: str, columns: list[Column], rules) -> DataFrame:
+        conformed = raw.select(F.struct("*").alias("raw"), *columns)
+        joined = checked_broadcast_join(conformed, dimension, "station_id", "left", dim_rows=dim_rows)
+        rejected = joined.select(F.lit(feed).alias("feed"), first_failed_rule(rules).alias("rule"), "raw.*")
+        return rejected.where(F.col("rule") != "kept").select(
+            "feed", "rule", F.col("station_id").cast("string").alias("station_id"),
+            *[c for c in raw.columns if c != "station_id"])
+
+    return failed(raw_history, "history", history_columns(), HISTORY_RULES).unionByName(
+        failed(raw_realtime, "realtime", realtime_columns(), REALTIME_RULES), allowMissingColumns=True)
+
+
 def unknown_station_ids(conformed_history: DataFrame, conformed_realtime: DataFrame,
                         dimension: DataFrame) -> DataFrame:
     """Ids used by readings but absent from the dimension, with the readings each feed loses."""

@@ -3,7 +3,7 @@
 Each function takes ``(spark, folder)`` where ``folder`` holds the raw
 inputs as ``<name>.parquet`` datasets: ``station_sites``,
 ``landed_history``, ``realtime_landed``, ``archive_manifest``,
-``archive_lines``, ``station_events`` and ``api_pages``.  They build the
+``archive_lines``, ``station_events``, ``api_pages`` and ``live_polls``.  They build the
 same plans the lake jobs run, without landing intermediate tables, which
 makes them the fastest way to inspect one step.
 """
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake import schemas
-from stationlake.operators import archives, conform, profiles, stations, validate
-from stationlake.plans import forecast, reports
+from stationlake.operators import archives, conform, live_feed, profiles, stations, validate
+from stationlake.plans import forecast, reports, station_groups
 from stationlake.session import apply_defaults
 from stationlake.streaming import api, events
 from stationlake.sources.tables import read_table
@@ -78,6 +78,14 @@ def clean_realtime(spark: SparkSession, folder: str) -> DataFrame:
     return validate.clean_realtime(conform_realtime(spark, folder), prepare_stations(spark, folder))
 
 
+def conform_live_polls(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.conform_realtime(read_table(apply_defaults(spark), folder, "live_polls"))
+
+
+def clean_live_polls(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.clean_realtime(conform_live_polls(spark, folder), prepare_stations(spark, folder))
+
+
 def curated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Bag union of both clean feeds: the rows the curated table holds."""
     return clean_history(spark, folder).unionByName(clean_realtime(spark, folder))
@@ -105,6 +113,24 @@ def latest_station_state(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.latest_station_state(curated_rows(spark, folder))
 
 
+# ---------------------------------------------------------------- live feed
+
+def station_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return live_feed.station_flows(clean_live_polls(spark, folder))
+
+
+def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return live_feed.station_gaps(conform_live_polls(spark, folder))
+
+
+def uncovered_shortages(spark: SparkSession, folder: str) -> DataFrame:
+    return live_feed.uncovered_shortages(clean_realtime(spark, folder), prepare_stations(spark, folder))
+
+
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_accuracy(clean_live_polls(spark, folder))
+
+
 # ---------------------------------------------------------------- reports
 
 def open_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +145,10 @@ def live_view(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_view(clean_realtime(spark, folder), None)
 
 
+def station_profile_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return station_groups.station_profile_groups(open_view(spark, folder))
+
+
 def test_query(spark, folder):
     return reports.test_query(open_view(spark, folder))
 

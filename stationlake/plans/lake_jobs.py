@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.operators import validate
 from stationlake.plans import curate as curation
 from stationlake.plans import from_tables
 from stationlake.session import apply_defaults, run_folder
@@ -52,6 +53,22 @@ def land_station_export(spark: SparkSession, folder: str) -> DataFrame:
     return io.read_stations(spark, lake.raw_stations)
 
 
+def land_bulk_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the bulk history snapshot in its raw zone (skipped if present) and read it back."""
+    lake = new_lake(spark, "snapshot")
+    io.land_parquet(from_tables.raw_history(spark, folder), lake.raw_snapshot)
+    return io.read_snapshot(spark, lake.raw_snapshot)
+
+
+def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every raw row that validation drops to a quarantine dataset and read it back."""
+    target = new_lake(spark, "rejected").quarantine("rejected_rows")
+    rejected = validate.rejected_rows(from_tables.raw_history(spark, folder), from_tables.raw_realtime(spark, folder),
+                                      from_tables.prepare_stations(spark, folder))
+    rejected.write.parquet(target)
+    return spark.read.schema(rejected.schema).parquet(target)
+
+
 def run_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Curate, then write the seven scheduled reports as CSV; one row per report."""
     lake = new_lake(spark, "reports")

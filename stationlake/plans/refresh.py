@@ -18,15 +18,24 @@ SUMMARY = "step string, item string, state string, rows bigint"
 
 
 def refresh_lake(spark: SparkSession, lake: io.Lake, station_export: DataFrame, manifest: DataFrame,
-                 archive_root: str) -> DataFrame:
-    """Run land → ingest → curate → report and return ``step, item, state, rows`` rows."""
+                 archive_root: str, snapshot: DataFrame | None = None) -> DataFrame:
+    """Run land → ingest → curate → report and return ``step, item, state, rows`` rows.
+
+    A bulk ``snapshot`` is landed too when one is given; cleaning never reads it.
+    """
     apply_defaults(spark)
-    there = io.read_stations(spark, lake.raw_stations).limit(1).count() > 0
-    io.land_parquet(station_export, lake.raw_stations)
-    stations = io.read_stations(spark, lake.raw_stations)
-    landed = stations.agg(F.count("*").alias("rows")).select(
-        F.lit("land_stations").alias("step"), F.lit("raw/stations").alias("item"),
-        F.lit("skipped" if there else "landed").alias("state"), "rows").checkpoint(eager=True)
+
+    def counted(step: str, item: str, written: bool, rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count("*").alias("rows")).select(
+            F.lit(step).alias("step"), F.lit(item).alias("item"),
+            F.lit("landed" if written else "skipped").alias("state"), "rows").checkpoint(eager=True)
+
+    written = io.land_parquet(station_export, lake.raw_stations)
+    landed = counted("land_stations", "raw/stations", written, io.read_stations(spark, lake.raw_stations))
+    if snapshot is not None:
+        written = io.land_parquet(snapshot, lake.raw_snapshot)
+        landed = landed.unionByName(
+            counted("land_snapshot", "raw/snapshot", written, io.read_snapshot(spark, lake.raw_snapshot)))
 
     archives = ingest.ingest_archives(spark, manifest, archive_root, lake.raw_history).select(
         F.lit("ingest_archives").alias("step"), F.col("path").alias("item"), "state", "rows"

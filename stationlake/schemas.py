@@ -21,6 +21,9 @@ def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 STATION_EXPORT = struct(("stationcode", S), ("name", S), ("capacity", L), ("coordonnees_geo", B),
                         ("commune", S), ("is_installed", S), ("updated_at", TS))
 
+# Name of the complete copy in a zone that lands a dataset once.
+LANDED_COPY = struct(("copy", S))
+
 # One coordinate pair per station id.
 STATION_DIMENSION = struct(("station_id", L), ("lat", D), ("lon", D))
 

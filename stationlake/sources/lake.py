@@ -4,10 +4,12 @@ A lake is one root URI (any Hadoop-compatible file system) with these
 zones::
 
     raw/stations      station export, landed unchanged (ZSTD Parquet)
+    raw/snapshot      bulk history snapshot, landed unchanged and only kept
     raw/history       archive readings, partitioned by archive_date
     raw/realtime      live readings landed by the stream consumer
     curated/readings  validated readings of both feeds, partitioned by status
     curated/profiles  quality profiles of the last curate run
+    quarantine/<run>  raw rows that validation dropped, with the rule they fail
     reports/<name>    one CSV folder per report
     topics/<name>     file stand-in for a topic when no broker is used
     _checkpoints/...  streaming positions
@@ -18,6 +20,7 @@ reads as an empty table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlake.schemas import CURATED, RAW_HISTORY, RAW_REALTIME, STATION_EXPORT
+from stationlake.schemas import CURATED, LANDED_COPY, RAW_HISTORY, RAW_REALTIME, STATION_EXPORT
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,10 @@ class Lake:
     def raw_stations(self) -> str:
         return self._p("raw", "stations")
 
+    @property
+    def raw_snapshot(self) -> str:
+        return self._p("raw", "snapshot")
+
     @property
     def raw_history(self) -> str:
         return self._p("raw", "history")
@@ -55,6 +62,9 @@ class Lake:
     def profiles(self) -> str:
         return self._p("curated", "profiles")
 
+    def quarantine(self, run: str) -> str:
+        return self._p("quarantine", run)
+
     def report(self, name: str) -> str:
         return self._p("reports", name)
 
@@ -78,14 +88,36 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 # ---------------------------------------------------------------- raw zone
 
-def land_parquet(df: DataFrame, path: str) -> None:
-    """Copy a dataset into a raw zone as ZSTD Parquet unless the target already exists."""
-    df.write.mode("ignore").option("compression", "zstd").parquet(path)
+def landed_copy(spark: SparkSession, zone: str) -> str | None:
+    """Folder of the complete copy that a raw zone holds, if any."""
+    name = read_or_empty(spark, f"{zone}/landed", LANDED_COPY).agg(F.min("copy")).first()[0]
+    return name and f"{zone}/copies/{name}"
+
+
+def land_parquet(df: DataFrame, zone: str) -> bool:
+    """Copy a dataset into a raw zone as ZSTD Parquet unless it holds one; return whether it did.
+
+    The copy's name is written once the copy is complete, so one that broke
+    off is never read and the next run lands the dataset anew.
+    """
+    spark = df.sparkSession
+    if landed_copy(spark, zone):
+        return False
+    name = uuid.uuid4().hex
+    df.write.option("compression", "zstd").parquet(f"{zone}/copies/{name}")
+    spark.createDataFrame([(name,)], LANDED_COPY).coalesce(1).write.mode("append").parquet(f"{zone}/landed")
+    return True
 
 
-def read_stations(spark: SparkSession, path: str) -> DataFrame:
+def read_stations(spark: SparkSession, zone: str) -> DataFrame:
     """The landed station export."""
-    return read_or_empty(spark, path, STATION_EXPORT)
+    copy = landed_copy(spark, zone)
+    return read_or_empty(spark, copy, STATION_EXPORT) if copy else spark.createDataFrame([], STATION_EXPORT)
+
+
+def read_snapshot(spark: SparkSession, zone: str) -> DataFrame:
+    """The landed bulk snapshot, with whatever columns it came with."""
+    return spark.read.parquet(landed_copy(spark, zone))
 
 
 def write_raw_history(rows: DataFrame, path: str) -> None:

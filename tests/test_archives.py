@@ -151,3 +151,21 @@ def test_odd_names_empty_dates_and_a_corrupt_file_do_not_stop_the_others(spark,
 def test_paths_are_relative_to_any_form_of_the_root(spark, root, listed):
     row = spark.range(1).select(archives.relative_path(F.lit(listed), root).alias("path")).first()
     assert row.path == "a/b.gz"
+
+
+def test_both_archive_layouts_give_the_same_rows(spark, tmp_path):
+    # Made-up archive lines, some of them deliberately broken.
+    good = ['[{"number": "7", "available_bikes": 3}, {"number": 8}]', "[]", '[{"number": 7, "available_bikes": 3}]']
+    broken = [good[0], '[{"number": 9}, {"num', good[2]]
+    files = {"a.json.gz": "\n".join(good), "b.json.gz": "[\n" + ",\n".join(good) + "\n]\n",
+             "c.json.gz": "\n".join(broken), "d.json.gz": "[\n" + ",\n".join(broken) + "\n]",
+             "e.json.gz": json.dumps([json.loads(line) for line in good], indent=2),
+             "f.json.gz": "[\n" + good[0] + "\n]\n[]", "g.json.gz": "[\n" + good[0] + ",\n{}\n]",
+             "h.json.gz": "[[{'number': 7}]]", "i.json.gz": ""}
+    for name, text in files.items():
+        with gzip.open(tmp_path / name, "wt") as out:
+            out.write(text)
+    rows = archives.read_mixed_archives(spark, str(tmp_path)).select("path", "station_id", "available_bikes").collect()
+    found = {name: sorted((r.station_id, r.available_bikes or 0) for r in rows if r.path == name) for name in files}
+    every = [(7, 3), (7, 3), (8, 0)]
+    assert found == {n: every if n[0] in "abce" else [] for n in files}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators import stations
 from stationlake.plans import curate as curation
-from stationlake.plans import from_tables
+from stationlake.plans import from_tables, lake_jobs
 from stationlake.sources import lake as io
 from stationlake.sources.tables import read_table
 from stationlake.streaming import consumer, events, live
@@ -119,3 +119,23 @@ def test_batch_and_stream_share_the_curated_table_in_any_order(spark, sf0001, tm
     table = io.read_curated_table(spark, curated)
     assert _rows(table.where("status IS NULL")) == _rows(from_tables.clean_realtime(spark, sf0001))
     assert table.where("status IS NOT NULL").count() == from_tables.clean_history(spark, sf0001).count()
+
+
+def test_snapshot_lands_once_and_a_broken_copy_does_not_count(spark, sf0001, odd, tmp_path):
+    zone = str(tmp_path / "snapshot")
+    snapshot = from_tables.raw_history(spark, sf0001)
+    snapshot.limit(3).write.parquet(f"{zone}/copies/broken")
+    assert io.land_parquet(snapshot, zone)
+    assert not io.land_parquet(from_tables.raw_history(spark, odd), zone)
+    landed = io.read_snapshot(spark, zone)
+    assert landed.dtypes == snapshot.dtypes and _rows(landed) == _rows(snapshot)
+
+
+def test_quarantine_holds_every_dropped_row_unchanged(spark, odd):
+    rejected = lake_jobs.quarantine_rejected_rows(spark, odd)
+    counts = {(r.feed, r.rule): r.rows for r in from_tables.rejected_rows_by_rule(spark, odd).collect()
+              if r.rule != "kept"}
+    assert {(r.feed, r.rule): r["count"] for r in rejected.groupBy("feed", "rule").count().collect()} == counts
+    raw = from_tables.raw_realtime(spark, odd)
+    mine = rejected.where("feed = 'realtime'").select(raw.columns)
+    assert mine.exceptAll(raw).count() == 0
