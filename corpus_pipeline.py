@@ -22,9 +22,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language."""
+    """Drop documents without any text in a language: null texts and texts without a letter.
+
+    A text whose language can't be told, since no document has a label, stays.
+    """
     found = language_id.identify_languages(docs, carry=True)
-    return found.where(found["lang_pred"] != language_id.UNDETERMINED).select("row.*")
+    has_letters = found["row.text"].rlike(r"\p{L}")
+    return found.where((found["lang_pred"] != language_id.UNDETERMINED) | has_letters).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

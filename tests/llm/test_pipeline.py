@@ -5,6 +5,14 @@ import os
 import corpus_pipeline
 
 
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "the first document", None), (2, "漢字", None), (3, "12 + 3", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.in_a_known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(row["doc_id"] for row in kept.collect()) == [1, 2]
+
+
 def test_each_stage_removes_what_it_names(spark, tmp_path):
     benchmark = "which river flows past the old harbour and then turns north again"
     clean = ["the first document speaks about bikes and docks in the morning",
