@@ -21,17 +21,21 @@ from pyspark.sql import functions as F
 # Elements that never hold article text.
 BOILERPLATE_TAGS = frozenset("nav header footer aside form script style noscript template iframe object "
                              "button select textarea svg canvas audio video dialog menu title".split())
-# Words in a class, id or role that mark notices, adverts, side matter and reader comments.
+# Names of a class, id or role that mark notices, adverts, side matter and reader comments.
 BOILERPLATE_NAMES = frozenset("ad ads advert adverts advertisement sponsored sponsor promo promotion banner cookie cookies "
                               "consent gdpr notice notification popup modal newsletter subscribe signup paywall nav navbar "
                               "navigation menu breadcrumb breadcrumbs sidebar aside header masthead footer comment comments "
                               "disqus replies respond share sharing social related recommended pagination pager search "
                               "login toolbar widget complementary contentinfo alert skip hidden".split())
+# Words that join the above in longer names, as in site-header; "with-sidebar" says something else.
+PLAIN_NAMES = frozenset("site page main global top bottom inner outer list area section block box bar container wrapper wrap "
+                        "links buttons posts articles items form text primary secondary thread unit slot".split())
 CONTAINERS = frozenset("html body main article section div td center blockquote".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption pre hr "
                                 "figure figcaption address fieldset details summary header footer nav aside form".split())
 INLINE_VOID = frozenset("area base br col embed img input link meta param source track wbr hr".split())
 LANDMARKS = frozenset(("article", "main"))
+NEVER_HIDDEN = LANDMARKS | {"html", "body"}
 # Start tags that end an open element of the same kind when its end tag is missing.
 SELF_CLOSING = {"p": BLOCKS - {"p"} | {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
                 "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -40,15 +44,22 @@ REGION_SHARE = 0.8
 
 
 class Blocks(HTMLParser):
-    """Collects text blocks with their number of tags and the containers around them."""
+    """Collects text blocks with their number of tags and the containers around them.
 
-    def __init__(self):
+    ``around`` gets the numbers of boilerplate elements that have an article
+    inside.  Elements whose numbers are in ``spared`` are read as content.
+    """
+
+    def __init__(self, spared: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.spared = spared
+        self.around: set[int] = set()
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.paths: list[tuple[int, ...]] = []
         self.landmarks: set[int] = set()
-        self._open: list[tuple[str, bool]] = []
+        self._open: list[tuple[str, int]] = []
+        self._elements = 0
         self._path: tuple[int, ...] = (0,)
         self._count = 0
         self._hidden = 0
@@ -67,16 +78,20 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while self._open and tag in SELF_CLOSING.get(self._open[-1][0], ()):
             self._close()
-        self._tags += 1
+        self._tags += not self._hidden
+        self._elements += 1
         if tag in BLOCKS:
             self.end_block()
         elif tag == "br":
             self._words.append(" ")
         if tag in INLINE_VOID:
             return
-        hidden = tag in BOILERPLATE_TAGS or (tag not in ("html", "body") and bool(attrs) and marks_boilerplate(attrs))
+        if tag in LANDMARKS and self._hidden:
+            self.around.update(number for _, number in self._open if number)
+        hidden = tag in BOILERPLATE_TAGS or (tag not in NEVER_HIDDEN and bool(attrs) and marks_boilerplate(attrs))
+        hidden = hidden and self._elements not in self.spared
         self._hidden += hidden
-        self._open.append((tag, hidden))
+        self._open.append((tag, self._elements if hidden else 0))
         if tag in CONTAINERS:
             self._count += 1
             self._path = (*self._path, self._count)
@@ -84,17 +99,17 @@ class Blocks(HTMLParser):
                 self.landmarks.add(self._count)
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
+        self._tags += not self._hidden
         if any(tag == name for name, _ in self._open):
             while self._close() != tag:
                 pass
 
     def _close(self) -> str:
-        tag, hidden = self._open[-1]
+        tag, number = self._open[-1]
         if tag in BLOCKS:
             self.end_block()
         self._open.pop()
-        self._hidden -= hidden
+        self._hidden -= number > 0
         if tag in CONTAINERS:
             self._path = self._path[:-1]
         return tag
@@ -106,11 +121,16 @@ class Blocks(HTMLParser):
 
 def marks_boilerplate(attrs: list[tuple[str, str | None]]) -> bool:
     """Whether a class, id or role names boilerplate, or the element is hidden."""
-    return any(name == "hidden" or (name in ("class", "id", "role") and value
-                                    and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())))
+    return any(name == "hidden" or (name in ("class", "id", "role") and value and any(map(names_boilerplate, value.lower().split())))
                for name, value in attrs)
 
 
+def names_boilerplate(name: str) -> bool:
+    """Whether a whole name stands for boilerplate: ``sidebar`` and ``site-header`` do, ``with-sidebar`` doesn't."""
+    words = {word for word in re.split(r"[^a-z]+", name) if len(word) > 1}
+    return not BOILERPLATE_NAMES.isdisjoint(words) and words <= BOILERPLATE_NAMES | PLAIN_NAMES
+
+
 def dense_blocks(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """Which blocks are content: smoothed text-to-tag ratios, split in two clusters by a threshold."""
     reach = np.arange(-4, 5)
@@ -126,12 +146,23 @@ def dense_blocks(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= min(threshold, smooth.max())
 
 
-def main_text(html: str) -> str:
-    """The text blocks of the content region of a page, one per line; empty if there are none."""
-    page = Blocks()
+def read_blocks(html: str, spared: frozenset[int] = frozenset()) -> Blocks:
+    """The text blocks of a page."""
+    page = Blocks(spared)
     page.feed(html)
     page.close()
     page.end_block()
+    return page
+
+
+def main_text(html: str) -> str:
+    """The text blocks of the content region of a page, one per line; empty if there are none."""
+    page = read_blocks(html)
+    if page.around:
+        # Boilerplate around an article is a frame of the page if most of the text is inside, as with one form around all.
+        whole = read_blocks(html, frozenset(page.around))
+        if 2 * sum(map(len, page.texts)) < sum(map(len, whole.texts)):
+            page = whole
     if not page.texts:
         return ""
     lengths = np.array([len(text) for text in page.texts])

@@ -28,6 +28,18 @@ def test_main_text(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize("page", [
+    f"<div class='content with-sidebar'><p>{PROSE}</p><div class='sidebar'>Other</div></div>",
+    f"<article class='post category-social'><p>{PROSE}</p></article><div class='cookie-banner'>{PROSE}</div>",
+    f"<article class='social'><p>{PROSE}</p></article>",
+    f"<form id='page'><nav>Menu</nav><main><p>{PROSE}</p></main></form>",
+    f"<div class='widget'><article><p>{PROSE}</p></article></div><p>Foot</p>",
+    f"<article><p>{PROSE}</p></article><div id='comments'><article class='comment-body'>{PROSE}</article></div>",
+])
+def test_names_hide_only_boilerplate(page):
+    assert main_text(page) == PROSE
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, f"<p>{PROSE}", "old")], "page_id long, html string, main_text string")
     found = extract_main_text(pages)
