@@ -2,14 +2,14 @@
 
 Parser events are read as a stream and cut into blocks of text.  The ratio
 of text to tags of each block, smoothed over its neighbours, separates dense
-from sparse blocks.  The part of the page that holds the dense blocks is the
+from sparse blocks.  The part of the page that holds all dense blocks is the
 content region, and all its text is kept apart from boilerplate elements.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,8 +30,8 @@ BOILERPLATE_NAMES = frozenset("ad ads advert adverts advertisement sponsored spo
 # Words that join the above in longer names, as in site-header; "with-sidebar" says something else.
 PLAIN_NAMES = frozenset("site page main global top bottom inner outer list area section block box bar container wrapper wrap "
                         "links buttons posts articles items form text primary secondary thread unit slot".split())
-CONTAINERS = frozenset("html body main article section div td center blockquote".split())
-BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption pre hr "
+CONTAINERS = frozenset("html body main article section div center".split())
+BLOCKS = CONTAINERS | frozenset("td blockquote p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption pre hr "
                                 "figure figcaption address fieldset details summary header footer nav aside form".split())
 INLINE_VOID = frozenset("area base br col embed img input link meta param source track wbr hr".split())
 LANDMARKS = frozenset(("article", "main"))
@@ -40,7 +40,8 @@ NEVER_HIDDEN = LANDMARKS | {"html", "body"}
 SELF_CLOSING = {"p": BLOCKS - {"p"} | {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
                 "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 SMOOTHING = 1.5
-REGION_SHARE = 0.8
+# Text outside articles is side matter if they hold this share of the dense text.
+ARTICLE_SHARE = 0.8
 
 
 class Blocks(HTMLParser):
@@ -132,10 +133,14 @@ def names_boilerplate(name: str) -> bool:
 
 
 def dense_blocks(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """Which blocks are content: smoothed text-to-tag ratios, split in two clusters by a threshold."""
+    """Which blocks are content: a threshold splits the smoothed text-to-tag ratios in two clusters, and half of it is enough.
+
+    So the shorter paragraphs of a page without menus are content too.
+    """
     reach = np.arange(-4, 5)
     kernel = np.exp(-(reach / SMOOTHING) ** 2 / 2)
-    smooth = np.convolve(lengths / np.maximum(tags, 1), kernel / kernel.sum())[4:-4]
+    ratios = lengths / np.maximum(tags, 1)
+    smooth = np.convolve(ratios, kernel / kernel.sum())[4:-4]
     threshold = smooth.mean()
     for _ in range(20):
         above = smooth >= threshold
@@ -143,7 +148,7 @@ def dense_blocks(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
         if moved == threshold:
             break
         threshold = moved
-    return smooth >= min(threshold, smooth.max())
+    return ratios >= threshold / 2
 
 
 def read_blocks(html: str, spared: frozenset[int] = frozenset()) -> Blocks:
@@ -166,18 +171,15 @@ def main_text(html: str) -> str:
     if not page.texts:
         return ""
     lengths = np.array([len(text) for text in page.texts])
-    dense = dense_blocks(lengths, np.array(page.tags))
-    held: Counter[int] = Counter()
-    depth: dict[int, int] = {}
-    for place in np.flatnonzero(dense):
-        for level, container in enumerate(page.paths[place]):
-            held[container] += int(lengths[place])
-            depth[container] = level
-    enough = REGION_SHARE * int(lengths[dense].sum())
-    region = max((container for container in held if held[container] >= enough), key=depth.__getitem__)
-    path = next(path[:path.index(region) + 1] for path in page.paths if region in path)
-    region = next((container for container in path if container in page.landmarks), region)
-    return "\n".join(text for text, path in zip(page.texts, page.paths) if region in path)
+    dense = np.flatnonzero(dense_blocks(lengths, np.array(page.tags)))
+    articles = [next((container for container in path if container in page.landmarks), None) for path in page.paths]
+    inside = [place for place in dense if articles[place] is not None]
+    if inside and lengths[inside].sum() >= ARTICLE_SHARE * lengths[dense].sum():
+        chosen = {articles[place] for place in inside}
+        return "\n".join(text for text, article in zip(page.texts, articles) if article in chosen)
+    # The smallest container of all dense blocks is the last one that their paths share.
+    region = os.path.commonprefix([page.paths[place] for place in dense])
+    return "\n".join(text for text, path in zip(page.texts, page.paths) if path[:len(region)] == region)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

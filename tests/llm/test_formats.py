@@ -28,6 +28,16 @@ def test_main_text(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize("page, expected", [
+    (f"<ul><li><a>a</a><li><a>b</a></ul><div><div>{f'<p>{PROSE}</p>' * 6}</div><div><p>{PROSE}</p></div></div>", [PROSE] * 7),
+    (f"<div><p>Before it.</p><blockquote>{f'<p>{PROSE}</p>' * 9}</blockquote><p>After it.</p></div>", ["Before it.", *[PROSE] * 9, "After it."]),
+    (f"<div><h1>Title</h1><table><tr><td>{PROSE * 9}</td><td>Cell</td></tr></table></div>", ["Title", PROSE * 9, "Cell"]),
+    (f"<article>{f'<p>{PROSE}</p>' * 6}</article><article><p>{PROSE}</p></article>", [PROSE] * 7),
+])
+def test_all_parts_of_an_article_stay(page, expected):
+    assert main_text(page).split("\n") == expected
+
+
 @pytest.mark.parametrize("page", [
     f"<div class='content with-sidebar'><p>{PROSE}</p><div class='sidebar'>Other</div></div>",
     f"<article class='post category-social'><p>{PROSE}</p></article><div class='cookie-banner'>{PROSE}</div>",
