@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm import (content_sort, conversations, language_id, main_text, minhash, packing, phrase_index,
-                             pitman_yor, sentence_spans, suffixes)
+                             pitman_yor, sentence_spans, source_mix, suffixes)
 from stationlake.session import apply_defaults
 from stationlake.sources.tables import read_table
 
@@ -87,3 +87,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages of every document that stand in an earlier one."""
     return suffixes.repeated_passages(documents(spark, folder))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document goes into a mix in which the sources weigh 1, 2, 3 in turn."""
+    docs = documents(spark, folder)
+    mixed = source_mix.mix_sources(docs, source_mix.cyclic_weights(docs, [1, 2, 3]))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
