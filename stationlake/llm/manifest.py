@@ -163,7 +163,8 @@ def merkle_manifest(leaves: DataFrame, digest_col: str = "leaf", group_col: str
     rows = leaves.select(F.struct(*[F.col(f"`{name}`") for name in names]).alias("row"),
                          group_key(F.col(f"`{group_col}`")).alias("tree"), F.col(f"`{id_col}`").alias("id"),
                          F.col(f"`{digest_col}`").alias("digest"))
-    groups = _tree(rows, ["id", "digest"])
+    # Ordering samples its input first, so the digests are made once beforehand.
+    groups = _tree(stage(rows, "digests"), ["id", "digest"])
     subroots = _tree(groups[-1].select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest"), ["group"])
     no_more = leaves.sparkSession.createDataFrame([], T.StructType().add("tree", "string").add("place", "long")
                                                   .add("proof", PROOF).add("apex", "string"))
