@@ -6,7 +6,7 @@ zones::
     raw/stations      station export, landed unchanged (ZSTD Parquet)
     raw/snapshot      bulk history snapshot, landed unchanged and only kept
     raw/history       archive readings, partitioned by archive_date
-    raw/realtime      live readings landed by the stream consumer
+    raw/realtime      live readings landed by the stream consumer (see compaction)
     curated/readings  validated readings of both feeds, partitioned by status
     curated/profiles  quality profiles of the last curate run
     quarantine/<run>  raw rows that validation dropped, with the rule they fail
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlake.schemas import CURATED, LANDED_COPY, RAW_HISTORY, RAW_REALTIME, STATION_EXPORT
+from stationlake.sources import compaction
 
 
 @dataclass(frozen=True)
@@ -141,7 +142,10 @@ def read_raw_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_realtime(spark: SparkSession, path: str) -> DataFrame:
-    return read_raw(spark, path, RAW_REALTIME)
+    """Raw realtime rows, from merged files once the zone has been compacted."""
+    if compaction.current_version(spark, path)[0]:
+        return compaction.read_compacted(spark, path, RAW_REALTIME)
+    return read_raw(spark, path, RAW_REALTIME).select(*RAW_REALTIME.fieldNames())
 
 
 def landed_archive_dates(spark: SparkSession, raw_history_path: str) -> DataFrame:

@@ -17,8 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from stationlake.schemas import RAW_REALTIME
-from stationlake.sources.lake import read_or_empty
+from stationlake.sources.lake import read_raw_realtime
 from stationlake.streaming.events import decode_events
 
 METRICS_NAME = "decode_events"
@@ -94,4 +93,4 @@ def drain(run: ConsumerRun) -> ConsumerRun:
 
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
     """Landed raw realtime rows (committed files only)."""
-    return read_or_empty(spark, landing_path, RAW_REALTIME)
+    return read_raw_realtime(spark, landing_path)
