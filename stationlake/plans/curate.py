@@ -3,18 +3,17 @@
 ``curate`` cleans raw history and raw realtime against the station
 dimension, writes their bag union as the curated table (replacing it,
 partitioned by status) and profiles the written table.  ``run_reports``
-reads the OPEN partition once, registers it as a view and writes each
+registers the OPEN partition as a view, sums it in one scan and writes each
 scheduled report as CSV.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators import conform, profiles, stations, validate
-from stationlake.plans.reports import SCHEDULED_REPORTS
-from stationlake.session import apply_defaults
+from stationlake.plans import report_sums
+from stationlake.session import apply_defaults, materialize
 from stationlake.sources import lake as io
 
 REPORT_VIEW = "station_readings"
@@ -61,23 +60,13 @@ def curate_lake(spark: SparkSession, lake: io.Lake) -> tuple[DataFrame, DataFram
 
 
 def run_reports(spark: SparkSession, curated_path: str, report_folder, status: str = "OPEN",
-                view_name: str = REPORT_VIEW, persist: bool = True) -> DataFrame:
+                view_name: str = REPORT_VIEW) -> DataFrame:
     """Write the scheduled reports as CSV and return ``report, rows`` per report, in order.
 
-    ``report_folder(name)`` gives each report's output folder.  The view
-    is read once and kept (memory, spilling to disk) while the reports
-    run; any other SQL can use ``view_name`` meanwhile.
+    ``report_folder(name)`` gives each report's output folder.  The view is
+    registered as ``view_name``, for any other SQL, and scanned once: all
+    reports are put together from its sums per reading time and per station.
     """
     apply_defaults(spark)
-    view = io.read_curated(spark, curated_path, status)
-    if persist:
-        view = view.persist(StorageLevel.MEMORY_AND_DISK)
-    view.createOrReplaceTempView(view_name)
-    written = []
-    try:
-        for name, report in SCHEDULED_REPORTS.items():
-            written.append((name, io.write_report_csv(report(spark.table(view_name)), report_folder(name))))
-    finally:
-        if persist:
-            view.unpersist()
-    return spark.createDataFrame(written, "report string, rows bigint")
+    io.read_curated(spark, curated_path, status).createOrReplaceTempView(view_name)
+    return report_sums.write_reports(materialize(report_sums.sum_view(spark.table(view_name))), report_folder)

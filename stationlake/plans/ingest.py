@@ -11,8 +11,8 @@ One run handles every pending archive of the manifest:
    fails too.  Failures never stop the other archives.
 4. Objects of the good files are flattened and written as ZSTD Parquet,
    replacing only the archive_date partitions being written.
-5. The written partitions are read back and counted per archive date;
-   the counts must equal what was parsed.
+5. The written partitions are read back and counted per archive, whose path
+   is kept beside each row; the counts must equal what was parsed.
 
 If the scan meets a corrupt file, its files are read again in halves until
 the corrupt ones stand alone; those are reported as failed.  Any other
@@ -98,12 +98,11 @@ def ingest_archives(spark: SparkSession, manifest: DataFrame, archive_root: str,
     objects = checked_broadcast_join(parsed.where("parsed"), good, "path", "inner") \
         .select("path", F.explode("objects").alias("o"))
     labelled = checked_broadcast_join(objects, archives.archive_dates(manifest), "path", "left")
-    rows = archives.normalize_objects(labelled).drop("path")
-    written_dates = checked_broadcast_join(good, archives.archive_dates(manifest), "path", "inner") \
-        .select("archive_date").distinct()
+    landed = spark.createDataFrame([], "path string, rows bigint")
     if good.limit(1).count():
-        io.write_raw_history(rows, raw_history_path)
-        _verify_read_back(spark, raw_history_path, files, good, manifest, written_dates)
+        io.write_raw_history(archives.normalize_objects(labelled).withColumnRenamed("path", io.ARCHIVE_PATH), raw_history_path)
+        dates = checked_broadcast_join(good, archives.archive_dates(manifest), "path", "inner")
+        landed = _read_back(spark, raw_history_path, files.join(F.broadcast(good), "path"), dates)
 
     found_flag = F.col("unreadable").isNotNull()
     state = (F.when(F.col("skipped"), F.lit("skipped"))
@@ -111,25 +110,27 @@ def ingest_archives(spark: SparkSession, manifest: DataFrame, archive_root: str,
              .otherwise(F.lit("landed")))
     report = (entries
               .join(F.broadcast(landed_before.withColumn("skipped", F.lit(True))), "archive_date", "left")
-              .join(F.broadcast(files), "path", "left")
+              .join(F.broadcast(files), "path", "left").join(F.broadcast(landed), "path", "left")
               .withColumn("skipped", F.coalesce("skipped", F.lit(False))))
     return report.select(
         "archive_date", "path", state.alias("state"),
         F.when(~F.col("skipped"), F.col("bad_lines")).alias("bad_lines"),
-        F.when(state == "landed", F.col("objects")).alias("rows"))
-
-
-def _verify_read_back(spark, raw_history_path, files, good, manifest, written_dates) -> None:
-    """Read the written partitions back and check their counts against the parsed objects."""
-    expected = (checked_broadcast_join(files.join(good, "path"), archives.archive_dates(manifest), "path", "inner")
-                .groupBy("archive_date").agg(F.sum("objects").alias("expected")))
-    actual = (io.read_raw_history(spark, raw_history_path)
-              .join(F.broadcast(written_dates), "archive_date")
-              .groupBy("archive_date").agg(F.count("*").alias("actual")))
-    mismatched = expected.join(actual, "archive_date", "full_outer") \
-        .where(F.coalesce("expected", F.lit(0)) != F.coalesce("actual", F.lit(0)))
-    if mismatched.limit(1).count():
+        F.when(state == "landed", F.col("rows")).alias("rows"))
+
+
+def _read_back(spark: SparkSession, raw_history_path: str, expected: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows that the written partitions hold of each archive: ``path, rows``.
+
+    Raises when an archive has other than its ``expected`` number of ``objects``.
+    """
+    written = io.read_raw_history_with_archives(spark, raw_history_path).join(
+        F.broadcast(dates.select("archive_date").distinct()), "archive_date")
+    counts = written.groupBy(F.col(io.ARCHIVE_PATH).alias("path")).agg(F.count("*").alias("rows"))
+    landed = materialize(expected.join(counts, "path", "full_outer").select(
+        "path", "objects", F.coalesce("rows", F.lit(0)).alias("rows")))
+    if landed.where("NOT rows <=> objects").limit(1).count():
         raise RuntimeError("raw history read back does not match the landed archives")
+    return landed.select("path", "rows")
 
 
 def landed_row_counts(spark: SparkSession, raw_history_path: str) -> DataFrame:

@@ -155,18 +155,6 @@ def median_bikes_by_station(view: DataFrame, accuracy: int = 10_000) -> DataFram
         F.percentile_approx("bikes", 0.5, accuracy).cast("int").alias("median_bikes"))
 
 
-# The reports a scheduled run writes, in order.
-SCHEDULED_REPORTS = {
-    "average_bike": average_bike,
-    "filling": filling,
-    "most_used_stations": most_used_stations,
-    "most_empty_stations": most_empty_stations,
-    "almost_empty_stations": almost_empty_stations,
-    "frequently_full_stations": frequently_full_stations,
-    "daily_usage": daily_usage,
-}
-
-
 # ---------------------------------------------------------------- DuckDB check SQL
 # Each statement recomputes a report from the raw tables: the report view
 # is clean history with status OPEN (or clean realtime for the live view).

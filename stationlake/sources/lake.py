@@ -11,6 +11,7 @@ zones::
     curated/profiles  quality profiles of the last curate run
     quarantine/<run>  raw rows that validation dropped, with the rule they fail
     reports/<name>    one CSV folder per report
+    report_sums       partial sums of the reports, partitioned by archive_date
     topics/<name>     file stand-in for a topic when no broker is used
     _checkpoints/...  streaming positions
 
@@ -24,7 +25,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +70,10 @@ class Lake:
     def report(self, name: str) -> str:
         return self._p("reports", name)
 
+    @property
+    def report_sums(self) -> str:
+        return self._p("report_sums")
+
     def topic(self, name: str) -> str:
         return self._p("topics", name)
 
@@ -121,6 +126,10 @@ def read_snapshot(spark: SparkSession, zone: str) -> DataFrame:
     return spark.read.parquet(landed_copy(spark, zone))
 
 
+# Column of raw history files that names the archive of a row; the declared schema leaves it out.
+ARCHIVE_PATH = "archive_path"
+
+
 def write_raw_history(rows: DataFrame, path: str) -> None:
     """Write raw history rows, replacing only the archive_date partitions present in ``rows``."""
     (rows.write.mode("overwrite")
@@ -141,6 +150,11 @@ def read_raw_history(spark: SparkSession, path: str) -> DataFrame:
     return read_raw(spark, path, RAW_HISTORY)
 
 
+def read_raw_history_with_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Raw history rows with the path of the archive they came from (null if they weren't ingested from one)."""
+    return read_raw(spark, path, T.StructType([*RAW_HISTORY.fields, T.StructField(ARCHIVE_PATH, T.StringType())]))
+
+
 def read_raw_realtime(spark: SparkSession, path: str) -> DataFrame:
     """Raw realtime rows, from merged files once the zone has been compacted."""
     if compaction.current_version(spark, path)[0]:
@@ -201,16 +215,9 @@ def read_curated(spark: SparkSession, path: str, status: str | None = "OPEN") ->
 ROWS_PER_REPORT_FILE = 5_000_000
 
 
-def write_report_csv(report: DataFrame, path: str, rows_per_file: int = ROWS_PER_REPORT_FILE) -> int:
-    """Overwrite one report as CSV with a header; one file unless it is large.
-
-    Returns the number of data rows written, read back from the files.
-    """
-    rows = report.count()
-    out = report.coalesce(1) if rows <= rows_per_file else report
-    out.write.mode("overwrite").option("header", True).csv(path)
-    return spark_of(report).read.schema(report.schema).option("header", True).csv(path).count()
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+def write_report_csv(report: DataFrame, path: str, one_file: bool = True) -> int:
+    """Overwrite one report as CSV with a header and return its rows, counted while they are written."""
+    written = Observation()
+    counted = report.observe(written, F.count(F.lit(1)).alias("rows"))
+    (counted.coalesce(1) if one_file else counted).write.mode("overwrite").option("header", True).csv(path)
+    return written.get["rows"]
