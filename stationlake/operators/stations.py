@@ -26,24 +26,24 @@ def in_service_area(lat: Column, lon: Column, lat_range=LAT_RANGE, lon_range=LON
     return lat.between(*lat_range) & lon.between(*lon_range)
 
 
-def decode_station_coordinates(export: DataFrame) -> DataFrame:
-    """``stationcode, lon, lat`` for every export row, decoded from the WKB point."""
+def decode_station_coordinates(export: DataFrame, *carried: str) -> DataFrame:
+    """``stationcode, lon, lat`` for every export row, decoded from the WKB point, and any ``carried`` columns."""
     geo = F.col("coordonnees_geo")
     # Two projections: the byte-swapped bit patterns first, then the doubles,
     # so each pattern is computed once per row and not once per use.
     bits = export.select("stationcode", le_bits_at(geo, LON_OFFSET).alias("lon_bits"),
-                         le_bits_at(geo, LAT_OFFSET).alias("lat_bits"))
+                         le_bits_at(geo, LAT_OFFSET).alias("lat_bits"), *carried)
     return bits.select("stationcode", bits_to_double(F.col("lon_bits")).alias("lon"),
-                       bits_to_double(F.col("lat_bits")).alias("lat"))
+                       bits_to_double(F.col("lat_bits")).alias("lat"), *carried)
 
 
-def _located_ids(export: DataFrame) -> DataFrame:
-    """Export rows with an integer id and both coordinates present."""
-    decoded = decode_station_coordinates(export)
+def located_listings(export: DataFrame, *carried: str) -> DataFrame:
+    """Export rows with an integer id and both coordinates present: ``station_id, lat, lon`` and ``carried`` columns."""
+    decoded = decode_station_coordinates(export, *carried)
     # Only spaces may surround a code; other white space makes it another text.
     code = F.when(~F.col("stationcode").rlike(r"[\t-\r]"), F.col("stationcode"))
     return (decoded
-            .select(text_to_long(code).alias("station_id"), "lat", "lon")
+            .select(text_to_long(code).alias("station_id"), "lat", "lon", *carried)
             .where(F.col("station_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 
@@ -52,7 +52,7 @@ def prepare_stations(export: DataFrame) -> DataFrame:
 
     No geofence is applied here; validation does that.
     """
-    kept = (_located_ids(export)
+    kept = (located_listings(export)
             .groupBy("station_id")
             .agg(F.min(F.struct("lat", "lon")).alias("p")))
     return kept.select("station_id", F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"))
@@ -64,7 +64,7 @@ def station_code_conflicts(export: DataFrame) -> DataFrame:
     Two-level aggregation: first per (id, point), then per id, so no id's
     listings are ever gathered into one list.
     """
-    per_point = _located_ids(export).groupBy("station_id", "lat", "lon").agg(F.count("*").alias("n"))
+    per_point = located_listings(export).groupBy("station_id", "lat", "lon").agg(F.count("*").alias("n"))
     return (per_point.groupBy("station_id")
             .agg(F.sum("n").alias("listings"), F.count("*").alias("pairs"),
                  F.min(F.struct("lat", "lon")).alias("p"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake import schemas
-from stationlake.operators import archives, conform, live_feed, profiles, stations, validate
+from stationlake.operators import archives, conform, live_feed, profiles, stations, trip_flows, validate
 from stationlake.plans import forecast, reports, station_groups
 from stationlake.session import apply_defaults
 from stationlake.streaming import api, events
@@ -119,6 +119,10 @@ def station_flows(spark: SparkSession, folder: str) -> DataFrame:
     return live_feed.station_flows(clean_live_polls(spark, folder))
 
 
+def trip_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_flows.trip_flow_matrix(station_flows(spark, folder), prepare_stations(spark, folder))
+
+
 def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return live_feed.station_gaps(conform_live_polls(spark, folder))
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.operators import validate
+from stationlake.operators import station_history, validate
 from stationlake.plans import curate as curation
 from stationlake.plans import from_tables
+from stationlake.schemas import STATION_LISTING
 from stationlake.session import apply_defaults, run_folder
 from stationlake.sources import lake as io
 from stationlake.streaming import api, consumer, events, live
@@ -60,6 +61,15 @@ def land_bulk_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return io.read_snapshot(spark, lake.raw_snapshot)
 
 
+def station_history_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the station export into the history of stations and compare readings with the capacity of their time."""
+    lake = new_lake(spark, "station-history")
+    known = io.read_newest(spark, lake.station_history, STATION_LISTING)
+    io.replace_table(station_history.merge_listings(known, from_tables.station_export(spark, folder)), lake.station_history)
+    versions = station_history.station_versions(io.read_newest(spark, lake.station_history, STATION_LISTING))
+    return station_history.compare_capacity(versions, from_tables.curated_rows(spark, folder))
+
+
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write every raw row that validation drops to a quarantine dataset and read it back."""
     target = new_lake(spark, "rejected").quarantine("rejected_rows")

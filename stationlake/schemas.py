@@ -24,6 +24,12 @@ STATION_EXPORT = struct(("stationcode", S), ("name", S), ("capacity", L), ("coor
 # Name of the complete copy in a zone that lands a dataset once.
 LANDED_COPY = struct(("copy", S))
 
+# Versions of a table that is replaced as a whole, each with the copy that holds it.
+TABLE_VERSION = struct(("version", L), ("copy", S))
+
+# Listings of stations, one per time of change.
+STATION_LISTING = struct(("station_id", L), ("updated_at", TS), ("lat", D), ("lon", D), ("capacity", L))
+
 # One coordinate pair per station id.
 STATION_DIMENSION = struct(("station_id", L), ("lat", D), ("lon", D))
 

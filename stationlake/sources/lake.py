@@ -8,10 +8,12 @@ zones::
     raw/history       archive readings, partitioned by archive_date
     raw/realtime      live readings landed by the stream consumer (see compaction)
     curated/readings  validated readings of both feeds, partitioned by status
+    curated/stations  every version of a station (see station_history)
     curated/profiles  quality profiles of the last curate run
     quarantine/<run>  raw rows that validation dropped, with the rule they fail
     reports/<name>    one CSV folder per report
     report_sums       partial sums of the reports, partitioned by archive_date
+    alerts            log of station alerts given and withdrawn
     topics/<name>     file stand-in for a topic when no broker is used
     _checkpoints/...  streaming positions
 
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlake.schemas import CURATED, LANDED_COPY, RAW_HISTORY, RAW_REALTIME, STATION_EXPORT
+from stationlake.schemas import CURATED, LANDED_COPY, RAW_HISTORY, RAW_REALTIME, STATION_EXPORT, TABLE_VERSION
 from stationlake.sources import compaction
 
 
@@ -60,6 +62,10 @@ class Lake:
     def curated(self) -> str:
         return self._p("curated", "readings")
 
+    @property
+    def station_history(self) -> str:
+        return self._p("curated", "stations")
+
     @property
     def profiles(self) -> str:
         return self._p("curated", "profiles")
@@ -70,6 +76,10 @@ class Lake:
     def report(self, name: str) -> str:
         return self._p("reports", name)
 
+    @property
+    def alerts(self) -> str:
+        return self._p("alerts")
+
     @property
     def report_sums(self) -> str:
         return self._p("report_sums")
@@ -115,6 +125,29 @@ def land_parquet(df: DataFrame, zone: str) -> bool:
     return True
 
 
+def replace_table(df: DataFrame, zone: str) -> None:
+    """Write ``df`` as the next version of a small table; readers switch to it in one step.
+
+    ``df`` may read the version before, whose files stay.
+    """
+    spark, name = df.sparkSession, uuid.uuid4().hex
+    version, _ = table_version(spark, zone)
+    df.write.option("compression", "zstd").parquet(f"{zone}/copies/{name}")
+    spark.createDataFrame([(version + 1, name)], TABLE_VERSION).coalesce(1).write.mode("append").parquet(f"{zone}/versions")
+
+
+def table_version(spark: SparkSession, zone: str) -> tuple[int, str | None]:
+    """Number and copy of the newest version of a table, or ``(0, None)``."""
+    newest = read_or_empty(spark, f"{zone}/versions", TABLE_VERSION).orderBy(F.desc("version"), "copy").first()
+    return tuple(newest) if newest else (0, None)
+
+
+def read_newest(spark: SparkSession, zone: str, schema: T.StructType) -> DataFrame:
+    """The newest version of a table; no rows before the first."""
+    _, name = table_version(spark, zone)
+    return spark.read.schema(schema).parquet(f"{zone}/copies/{name}") if name else spark.createDataFrame([], schema)
+
+
 def read_stations(spark: SparkSession, zone: str) -> DataFrame:
     """The landed station export."""
     copy = landed_copy(spark, zone)
