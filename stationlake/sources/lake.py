@@ -14,6 +14,7 @@ zones::
     reports/<name>    one CSV folder per report
     report_sums       partial sums of the reports, partitioned by archive_date
     alerts            log of station alerts given and withdrawn
+    deliveries        topic messages with the time they landed, null for lost ones
     topics/<name>     file stand-in for a topic when no broker is used
     _checkpoints/...  streaming positions
 
@@ -80,6 +81,10 @@ class Lake:
     def alerts(self) -> str:
         return self._p("alerts")
 
+    @property
+    def deliveries(self) -> str:
+        return self._p("deliveries")
+
     @property
     def report_sums(self) -> str:
         return self._p("report_sums")
