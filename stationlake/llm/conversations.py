@@ -12,6 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+_MARKER = r"<\|(im_start|im_end)\|>"
+
+
+def _quoted(said: Column) -> Column:
+    """What was said, with a space inside any turn marker, so that it can't open or end a turn."""
+    return F.regexp_replace(said, _MARKER, "<| $1|>")
 
 
 def _turns(rows: DataFrame, *content: Column) -> DataFrame:
@@ -42,14 +48,14 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
     Returns ``conv_id``, ``n_turns``, ``n_equal`` (logged conversations with
     the same turns) and ``text``.  Turns are ordered by number (null first),
     then role and text; repeated rows count once.  A null role is written as
-    ``unknown`` and a null text as an empty one.  Rows without a conversation
-    id are left out.
+    ``unknown`` and a null text as an empty one.  A turn marker that somebody
+    wrote gets a space inside.  Rows without a conversation id are left out.
     """
     rows = turns.select(F.col(id_col).alias("conv_id"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"),
                         F.col(text_col).alias("text"))
     longest = longest_conversations(rows)
-    line = lambda turn: F.concat(F.lit(TURN_START), F.coalesce(turn["role"], F.lit("unknown")), F.lit("\n"),
-                                 F.coalesce(turn["text"], F.lit("")), F.lit(TURN_END))
+    line = lambda turn: F.concat(F.lit(TURN_START), _quoted(F.coalesce(turn["role"], F.lit("unknown"))), F.lit("\n"),
+                                 _quoted(F.coalesce(turn["text"], F.lit(""))), F.lit(TURN_END))
     rendered = F.array_join(F.transform("turns", line), "\n")
     return (longest.join(_turns(rows, F.col("role"), F.col("text")), "conv_id")
             .select("conv_id", "n_turns", "n_equal", rendered.alias("text")))

@@ -40,14 +40,14 @@ def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where the given terms stand: ``doc_id, place, term``.
+    """Where the given terms stand: ``row_id, doc_id, place, term``.
 
     Each document also has the empty word after its last one, so that its
     number of words can be read from the index.
     """
-    places = docs.select("doc_id", F.posexplode(F.concat(words_of("text"), F.array(F.lit("")))).alias("place", "word"))
+    places = docs.select("row_id", "doc_id", F.posexplode(F.concat(words_of("text"), F.array(F.lit("")))).alias("place", "word"))
     wanted = stage(terms.select("term").union(terms.sparkSession.range(1).select(term(F.lit("")))).distinct(), "terms")
-    return stage(narrow_join(places.select("doc_id", "place", term(F.col("word")).alias("term")), wanted, "term"), "index")
+    return stage(narrow_join(places.select("row_id", "doc_id", "place", term(F.col("word")).alias("term")), wanted, "term"), "index")
 
 
 def lookup_plans(index: DataFrame, windows: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def lookup_plans(index: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def phrase_matches(index: DataFrame, windows: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """Exact matches ``doc_id, start, length, item_id`` and proximity matches ``doc_id, item_id``.
+    """Exact matches ``row_id, start, length, item_id`` and proximity matches ``row_id, item_id``.
 
     An exact match has all terms of a window in order.  A proximity match has
     the two rarest terms of a window no farther apart than ``size`` words.
@@ -67,32 +67,32 @@ def phrase_matches(index: DataFrame, windows: DataFrame, size: int) -> tuple[Dat
     plans = stage(lookup_plans(index, windows), "lookup-plans")
     first = plans.select("item_id", "length", "terms", F.col("terms")[0]["term"].alias("term"))
     starts = (narrow_join(index, first, "term", max_rows=100_000)
-              .select("doc_id", "place", "item_id", "length", "terms",
+              .select("row_id", "place", "item_id", "length", "terms",
                       (F.col("place") - F.col("terms")[0]["shift"]).alias("start")))
-    alone = starts.where("length = 1").select("doc_id", "start", "length", "item_id")
+    alone = starts.where("length = 1").select("row_id", "start", "length", "item_id")
 
     # The second list is met in blocks of places, so that a term repeated all over a text stays cheap.
     seconds = stage(plans.where("length > 1").select(F.col("terms")[1]["term"].alias("term")).distinct(), "second-terms")
     other = narrow_join(index, seconds, "term").select(
-        "doc_id", "term", F.col("place").alias("other"), F.floor(F.col("place") / size).alias("block"))
+        "row_id", "term", F.col("place").alias("other"), F.floor(F.col("place") / size).alias("block"))
     block = F.floor(F.col("place") / size)
     pairs = stage(starts.where("length > 1").withColumn("term", F.col("terms")[1]["term"])
                   .withColumn("block", F.explode(F.array(block - 1, block, block + 1)))
-                  .join(other, ["doc_id", "term", "block"]).where(F.abs(F.col("other") - F.col("place")) <= size)
+                  .join(other, ["row_id", "term", "block"]).where(F.abs(F.col("other") - F.col("place")) <= size)
                   .withColumn("aligned", F.col("other") == F.col("start") + F.col("terms")[1]["shift"])
-                  .select("doc_id", "start", "length", "item_id", "aligned",
+                  .select("row_id", "start", "length", "item_id", "aligned",
                           F.when(F.col("aligned"), F.slice("terms", 3, size)).alias("rest")), "term-pairs")
 
     aligned = pairs.where("aligned")
-    documents = stage(aligned.select("doc_id").distinct(), "aligned-documents")
+    documents = stage(aligned.select("row_id").distinct(), "aligned-documents")
     expected = aligned.where("length > 2").withColumn("next", F.explode("rest")).select(
-        "doc_id", "start", "length", "item_id", F.col("next.term").alias("term"),
+        "row_id", "start", "length", "item_id", F.col("next.term").alias("term"),
         (F.col("start") + F.col("next.shift")).alias("place"))
-    whole = (expected.join(narrow_join(index, documents, "doc_id", "left_semi"), ["doc_id", "place", "term"])
-             .groupBy("doc_id", "start", "length", "item_id").agg(F.count_distinct("place").alias("met"))
+    whole = (expected.join(narrow_join(index, documents, "row_id", "left_semi"), ["row_id", "place", "term"])
+             .groupBy("row_id", "start", "length", "item_id").agg(F.count_distinct("place").alias("met"))
              .where("met = length - 2").drop("met"))
     exact = alone.unionByName(aligned.where("length = 2").select(alone.columns)).unionByName(whole)
-    return exact, pairs.select("doc_id", "item_id")
+    return exact, pairs.select("row_id", "item_id")
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text",
@@ -105,23 +105,23 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str
     with such runs: their number, and the checksum of their sorted ids,
     comma-joined), ``contaminated`` and ``n_near_items`` (items with at least
     a proximity match).  Null and empty texts have no words; null and empty
-    items match nothing.  Ids tell documents apart: rows that share one get
-    the findings of all of them.
+    items match nothing.  Rows without an id and rows that share one are
+    documents of their own.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     benchmark = items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text"))
     windows = stage(benchmark_windows(benchmark, size), "benchmark-windows")
     index = build_index(texts, windows)
     exact, near = phrase_matches(index, windows, size)
     exact = stage(exact, "matches")
 
-    hits = (exact.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("place"))
-            .distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit")))
-    found = exact.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    close = near.union(exact.select("doc_id", "item_id")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_near_items"))
-    counts = index.where(F.col("term") == term(F.lit(""))).select("doc_id", F.col("place").cast("long").alias("n_words"))
+    hits = (exact.select("row_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("place"))
+            .distinct().groupBy("row_id").agg(F.count("*").alias("n_hit")))
+    found = exact.groupBy("row_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    close = near.union(exact.select("row_id", "item_id")).distinct().groupBy("row_id").agg(F.count("*").alias("n_near_items"))
+    counts = index.where(F.col("term") == term(F.lit(""))).select("row_id", "doc_id", F.col("place").cast("long").alias("n_words"))
     none = F.lit(0).cast("long")
-    return (counts.join(hits, "doc_id", "left").join(found, "doc_id", "left").join(close, "doc_id", "left")
+    return (counts.join(hits, "row_id", "left").join(found, "row_id", "left").join(close, "row_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", none).alias("n_hit"),
                     F.coalesce(F.size("items").cast("long"), none).alias("n_items"),
                     F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),

@@ -13,6 +13,13 @@ def test_documents_without_labels_stay(spark):
     assert sorted(row["doc_id"] for row in kept.collect()) == [1, 2]
 
 
+def test_documents_without_a_label_get_the_predicted_one(spark):
+    rows = [(1, "the bikes are at the station near the river", "en"), (2, "les gares du quartier sont pleines le soir", "fr"),
+            (3, "the station near the river", None), (4, "les gares sont pleines", None)]
+    kept = corpus_pipeline.in_a_known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {row["doc_id"]: row["lang"] for row in kept.collect()} == {1: "en", 2: "fr", 3: "en", 4: "fr"}
+
+
 def test_each_stage_removes_what_it_names(spark, tmp_path):
     benchmark = "which river flows past the old harbour and then turns north again"
     clean = ["the first document speaks about bikes and docks in the morning",
