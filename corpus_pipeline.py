@@ -9,6 +9,7 @@ every result as Parquet under the shared folder that the cluster names in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.llm import content_sort, language_id, minhash, packing, phrase_index
 from stationlake.llm.queries import documents, tokenizer_file
@@ -22,13 +23,16 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language: null texts and texts without a letter.
+    """Drop documents without any text in a language, and label the others that lack a label by their predicted one.
 
-    A text whose language can't be told, since no document has a label, stays.
+    Those without are null texts and texts without a letter.  A text whose
+    language can't be told, since no document has a label, stays.
     """
     found = language_id.identify_languages(docs, carry=True)
     has_letters = found["row.text"].rlike(r"\p{L}")
-    return found.where((found["lang_pred"] != language_id.UNDETERMINED) | has_letters).select("row.*")
+    kept = found.where((found["lang_pred"] != language_id.UNDETERMINED) | has_letters)
+    predicted = F.nullif(F.col("lang_pred"), F.lit(language_id.UNDETERMINED))
+    return kept.select("row.*", predicted.alias("_predicted")).withColumn("lang", F.coalesce("lang", "_predicted")).drop("_predicted")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +41,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of each group of documents that share 80 % of their five-word shingles."""
-    return _without(docs, minhash.near_duplicates(docs).where("NOT kept"))
+    """Keep one of each group of documents that share 80 % of their two-word shingles."""
+    return _without(docs, minhash.near_duplicates(docs, shingle_words=2).where("NOT kept"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
