@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake import schemas
-from stationlake.operators import archives, conform, live_feed, profiles, stations, trip_flows, validate
+from stationlake.operators import (archives, changepoints, conform, live_feed, profiles, similar_days, stations, trip_flows,
+                                   validate)
 from stationlake.plans import forecast, reports, station_groups
 from stationlake.session import apply_defaults
 from stationlake.streaming import api, events
@@ -127,6 +128,10 @@ def station_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return live_feed.station_gaps(conform_live_polls(spark, folder))
 
 
+def similar_station_days(spark: SparkSession, folder: str) -> DataFrame:
+    return similar_days.similar_station_days(clean_live_polls(spark, folder))
+
+
 def uncovered_shortages(spark: SparkSession, folder: str) -> DataFrame:
     return live_feed.uncovered_shortages(clean_realtime(spark, folder), prepare_stations(spark, folder))
 
@@ -149,6 +154,10 @@ def live_view(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_view(clean_realtime(spark, folder), None)
 
 
+def occupancy_changepoints(spark: SparkSession, folder: str) -> DataFrame:
+    return changepoints.occupancy_changepoints(open_view(spark, folder))
+
+
 def station_profile_groups(spark: SparkSession, folder: str) -> DataFrame:
     return station_groups.station_profile_groups(open_view(spark, folder))
 
