@@ -23,11 +23,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.operators import archives
 from stationlake.operators.joins import checked_broadcast_join
+from stationlake.schemas import ARCHIVE_LINE
 from stationlake.session import apply_defaults, materialize
 from stationlake.sources import lake as io
 
@@ -137,3 +138,40 @@ def landed_row_counts(spark: SparkSession, raw_history_path: str) -> DataFrame:
     """Rows per archive date in the raw history zone."""
     return io.read_raw_history(spark, raw_history_path).groupBy("archive_date") \
         .agg(F.count("*").alias("rows"))
+
+
+def salvage_archives(spark: SparkSession, report: DataFrame, archive_root: str, raw_history_path: str,
+                     quarantine_path: str) -> DataFrame:
+    """Land the readable lines of archives that failed as a whole, and quarantine the others.
+
+    ``report`` is that of :func:`ingest_archives`.  Readings are added to their
+    archive date, whose other rows stay; bad lines keep their text, ``path`` and
+    ``line_no``.  Returns ``path, archive_date, good_lines, bad_lines, rows``
+    for each failed archive that can be read.  A further run adds nothing: raw
+    history and the quarantine both tell which archives they hold.
+    """
+    failed = materialize(report.where("state = 'failed' AND bad_lines IS NOT NULL").select("path", "archive_date"))
+    paths = [row.path for row in failed.select("path").collect()]
+    scanned = archives.scan_archive_files(spark, archive_root, paths).withColumn("id", F.monotonically_increasing_id())
+    parsed, objects = archives.parse_line(F.col("line"))
+    read = scanned.select("path", "id", parsed.alias("parsed"), objects.alias("objects"), F.when(~parsed, F.col("line")).alias("line"))
+    lines = materialize(read)
+
+    landed = io.read_raw_history_with_archives(spark, raw_history_path).select(F.col(io.ARCHIVE_PATH).alias("path")).distinct()
+    missing = checked_broadcast_join(failed, landed, "path", "left_anti")
+    found = checked_broadcast_join(lines.where("parsed"), missing, "path", "inner").select(
+        "path", "archive_date", F.explode("objects").alias("o"))
+    io.add_raw_history(archives.normalize_objects(found).withColumnRenamed("path", io.ARCHIVE_PATH), raw_history_path)
+
+    # Only bad lines move with their text; the others are just counted before them.
+    order = Window.partitionBy("path").orderBy("id")
+    numbered = lines.select("path", "id", "parsed", "line").withColumn("line_no", (F.row_number().over(order) - 1).cast("long"))
+    known = io.read_or_empty(spark, quarantine_path, ARCHIVE_LINE).select("path").distinct()
+    bad = checked_broadcast_join(numbered.where("NOT parsed").select("path", "line_no", "line"), known, "path", "left_anti")
+    bad.write.mode("append").parquet(quarantine_path)
+
+    counts = lines.groupBy("path").agg(F.count_if("parsed").alias("good_lines"), F.count_if(~F.col("parsed")).alias("bad_lines"))
+    rows = io.read_raw_history_with_archives(spark, raw_history_path).groupBy(F.col(io.ARCHIVE_PATH).alias("path")).agg(
+        F.count("*").alias("rows"))
+    return failed.join(counts, "path").join(rows, "path", "left").select(
+        "path", "archive_date", "good_lines", "bad_lines", F.coalesce("rows", F.lit(0)).alias("rows"))

@@ -177,6 +177,11 @@ def write_raw_history(rows: DataFrame, path: str) -> None:
      .parquet(path))
 
 
+def add_raw_history(rows: DataFrame, path: str) -> None:
+    """Add raw history rows to their archive_date partitions, whose other rows stay."""
+    rows.write.mode("append").option("compression", "zstd").partitionBy("archive_date").parquet(path)
+
+
 def read_raw(spark: SparkSession, path: str, schema: T.StructType,
              file_pattern: str | None = None) -> DataFrame:
     """Raw files under ``path`` whose names match ``file_pattern`` (e.g. ``part-*``)."""

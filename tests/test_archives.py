@@ -169,3 +169,21 @@ def test_both_archive_layouts_give_the_same_rows(spark, tmp_path):
     found = {name: sorted((r.station_id, r.available_bikes or 0) for r in rows if r.path == name) for name in files}
     every = [(7, 3), (7, 3), (8, 0)]
     assert found == {n: every if n[0] in "abce" else [] for n in files}
+
+
+def test_salvage_lands_readable_lines_once(spark, tmp_path):
+    root, raw, quarantine = (str(tmp_path / name) for name in ("src", "raw", "quarantine"))
+    broken = json.dumps([OBJ])[:-5]
+    _write_gz(root, "a/good.json.gz", [json.dumps([OBJ] * 4)])
+    _write_gz(root, "a/cut.json.gz", [json.dumps([OBJ, OBJ]), broken, "[]", json.dumps([OBJ, OBJ]), "", json.dumps([OBJ])])
+    _write_gz(root, "b/bad.json.gz", ["nothing", "{}"])
+    manifest = spark.createDataFrame([("2017-03-01", "a/good.json.gz"), ("2017-03-01", "a/cut.json.gz"), ("2017-04-01", "b/bad.json.gz"),
+                                      ("2017-05-01", "b/missing.json.gz")], "archive_date string, path string")
+    report = ingest.ingest_archives(spark, manifest, root, raw)
+    want = [("a/cut.json.gz", "2017-03-01", 4, 2, 5), ("b/bad.json.gz", "2017-04-01", 0, 2, 0)]
+    for _ in range(2):
+        assert sorted(tuple(row) for row in ingest.salvage_archives(spark, report, root, raw, quarantine).collect()) == want
+        assert _raw_dates(spark, raw) == {"2017-03-01": 9}
+        kept = spark.read.parquet(quarantine).select("path", "line_no", "line").collect()
+        assert sorted(map(tuple, kept)) == [("a/cut.json.gz", 1, broken), ("a/cut.json.gz", 4, ""), ("b/bad.json.gz", 0, "nothing"),
+                                            ("b/bad.json.gz", 1, "{}")]
