@@ -14,7 +14,6 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stationlake.operators.joins import checked_broadcast_join
 from stationlake.operators.live_feed import EARTH_RADIUS_METRES

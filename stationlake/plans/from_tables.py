@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake import schemas
 from stationlake.operators import (archives, changepoints, conform, live_feed, profiles, similar_days, stations, trip_flows,
                                    validate)
 from stationlake.plans import forecast, reports, station_groups
