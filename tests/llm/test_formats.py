@@ -50,6 +50,33 @@ def test_names_hide_only_boilerplate(page):
     assert main_text(page) == PROSE
 
 
+@pytest.mark.parametrize("page, expected", [
+    (f"<article><header><h1>Title</h1></header><p>{PROSE}</p><h2 id='search'>Find</h2><h2 id='comments'>Said</h2><p>{PROSE}</p></article>",
+     ["Title", PROSE, "Find", "Said", PROSE]),
+    (f"<article><p>{PROSE}</p><section id='login'><h2>Log in</h2><p>{PROSE}</p></section><p>End</p></article>", [PROSE, "Log in", PROSE, "End"]),
+    (f"<article><p>{PROSE}</p><div id='share'><a>x</a> <a>y</a> <a>z</a></div><p>End</p></article>", [PROSE, "End"]),
+    (f"<article><p>{PROSE}</p><section id='comments'><p>{PROSE}</p></section></article>", [PROSE]),
+    (f"<div class='top'><a>Home</a> <a>News</a> <a>Shop</a></div><div><p>{PROSE}</p></div><div><p>Short.</p><p>{PROSE}</p></div>",
+     [PROSE, "Short.", PROSE]),
+    (f"<ul><li><a>Home</a><li><a>News</a></ul><h1>Title</h1><p>{PROSE}</p><ul><li><a>a source</a></ul><p>{PROSE}</p>",
+     ["Title", PROSE, "a source", PROSE]),
+    (f"<p>Intro.</p><ul><li>{PROSE}</li><li>{PROSE}</li></ul>", ["Intro.", PROSE, PROSE]),
+])
+def test_menus_go_and_parts_of_an_article_stay(page, expected):
+    assert main_text(page).split("\n") == expected
+
+
+def test_the_ratio_decides_what_is_content(monkeypatch):
+    page = f"<article><p>{PROSE}</p><div id='share'><a>x</a> <a>y</a></div></article>"
+    assert main_text(page) == PROSE
+    monkeypatch.setattr("stationlake.llm.main_text.dense_blocks", lambda lengths, tags: lengths > 0)
+    assert main_text(page) == f"{PROSE}\nx y"
+
+
+def test_a_very_long_page():
+    assert main_text(f"<ul><li><a>Home</a></ul><div>{f'<p>{PROSE}</p>' * 30000}</div>") == "\n".join([PROSE] * 30000)
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, f"<p>{PROSE}", "old")], "page_id long, html string, main_text string")
     found = extract_main_text(pages)
