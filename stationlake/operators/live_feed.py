@@ -69,7 +69,7 @@ def _distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
 
 
 def neighbours(dimension: DataFrame, metres: float = WALKING_METRES) -> DataFrame:
-    """``station_id, neighbour_id``: stations at most ``metres`` apart.
+    """``station_id, neighbour_id, distance_m``: stations at most ``metres`` apart.
 
     Stations are placed in cubes of that size in space; two of them can only
     be neighbours in the same or adjoining cubes, so an equi-join on cubes
@@ -85,8 +85,8 @@ def neighbours(dimension: DataFrame, metres: float = WALKING_METRES) -> DataFram
         near = F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1))
         around = around.withColumn(axis, near)
     apart = _distance(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"))
-    return cubes.join(around, list(axes)).where((F.col("station_id") != F.col("neighbour_id")) & (apart <= metres)) \
-        .select("station_id", "neighbour_id")
+    return cubes.join(around, list(axes)).where(F.col("station_id") != F.col("neighbour_id")) \
+        .select("station_id", "neighbour_id", apart.alias("distance_m")).where(F.col("distance_m") <= metres)
 
 
 def uncovered_shortages(clean: DataFrame, dimension: DataFrame, metres: float = WALKING_METRES) -> DataFrame:

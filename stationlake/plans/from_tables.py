@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.operators import (archives, changepoints, conform, live_feed, profiles, similar_days, stations, trip_flows,
-                                   validate)
+from stationlake.operators import (archives, changepoints, conform, live_feed, profiles, rebalancing, similar_days, stations,
+                                   trip_flows, validate)
 from stationlake.plans import forecast, reports, station_groups
 from stationlake.session import apply_defaults
 from stationlake.streaming import api, events
@@ -135,6 +135,10 @@ def uncovered_shortages(spark: SparkSession, folder: str) -> DataFrame:
     return live_feed.uncovered_shortages(clean_realtime(spark, folder), prepare_stations(spark, folder))
 
 
+def rebalancing_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return rebalancing.rebalancing_moves(clean_realtime(spark, folder), prepare_stations(spark, folder))
+
+
 def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_accuracy(clean_live_polls(spark, folder))
 
