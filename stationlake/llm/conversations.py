@@ -8,7 +8,7 @@ functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -20,25 +20,29 @@ def _quoted(said: Column) -> Column:
     return F.regexp_replace(said, _MARKER, "<| $1|>")
 
 
-def _turns(rows: DataFrame, *content: Column) -> DataFrame:
-    """One row per conversation with its distinct turns in order."""
-    return (rows.where(F.col("conv_id").isNotNull())
-            .groupBy("conv_id").agg(F.sort_array(F.collect_set(F.struct("turn", *content))).alias("turns")))
+def _content() -> Column:
+    """A hash of a turn's role and text that tells null from empty."""
+    return F.md5(F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})).alias("content")
 
 
 def longest_conversations(rows: DataFrame) -> DataFrame:
     """Conversations that are not a prefix of another: ``conv_id, n_turns, n_equal``.
 
     Of equal conversations the smallest id stays, and ``n_equal`` counts them.
+    The hash of the first turns of a conversation combines one hash for each
+    turn and its place, so the work for a turn doesn't grow with those before.
     """
-    content = F.md5(F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})).alias("content")
-    extended = F.aggregate("turns", F.array(F.lit("")), lambda done, turn: F.concat(
-        done, F.array(F.md5(F.concat(F.element_at(done, -1), turn["content"])))))
-    hashed = _turns(rows, content).select("conv_id", F.size("turns").alias("n_turns"), extended.alias("prefixes"))
-    whole = hashed.groupBy(F.element_at("prefixes", -1).alias("prefix"), "n_turns").agg(
+    turns = rows.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", _content()).distinct()
+    ordered = Window.partitionBy("conv_id").orderBy("turn", "content")
+    placed = turns.withColumn("place", F.row_number().over(ordered))
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hashed = placed.select("conv_id", "place", *[
+        F.bit_xor(F.xxhash64(F.lit(seed), "place", "content")).over(so_far).alias(name) for seed, name in enumerate(("one", "other"))],
+        F.lead("place").over(ordered).isNull().alias("last"))
+    whole = hashed.where("last").groupBy("one", "other", F.col("place").alias("n_turns")).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_equal"))
-    shorter = hashed.select(F.explode(F.slice("prefixes", 2, F.greatest(F.col("n_turns") - 1, F.lit(0)))).alias("prefix"))
-    return whole.join(shorter.distinct(), "prefix", "left_anti").select("conv_id", "n_turns", "n_equal")
+    shorter = hashed.where("NOT last").select("one", "other").distinct()
+    return whole.join(shorter, ["one", "other"], "left_anti").select("conv_id", "n_turns", "n_equal")
 
 
 def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
@@ -46,8 +50,9 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
     """Render each conversation that no longer one continues as one text.
 
     Returns ``conv_id``, ``n_turns``, ``n_equal`` (logged conversations with
-    the same turns) and ``text``.  Turns are ordered by number (null first),
-    then role and text; repeated rows count once.  A null role is written as
+    the same turns) and ``text``.  Turns are ordered by number (null first);
+    those with one number by a hash of role and text, which is the same order
+    in every conversation.  Repeated rows count once.  A null role is written as
     ``unknown`` and a null text as an empty one.  A turn marker that somebody
     wrote gets a space inside.  Rows without a conversation id are left out.
     """
@@ -57,5 +62,7 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
     line = lambda turn: F.concat(F.lit(TURN_START), _quoted(F.coalesce(turn["role"], F.lit("unknown"))), F.lit("\n"),
                                  _quoted(F.coalesce(turn["text"], F.lit(""))), F.lit(TURN_END))
     rendered = F.array_join(F.transform("turns", line), "\n")
-    return (longest.join(_turns(rows, F.col("role"), F.col("text")), "conv_id")
+    whole = rows.join(longest, "conv_id", "left_semi").groupBy("conv_id").agg(
+        F.sort_array(F.collect_set(F.struct("turn", _content(), "role", "text"))).alias("turns"))
+    return (longest.join(whole, "conv_id")
             .select("conv_id", "n_turns", "n_equal", rendered.alias("text")))
