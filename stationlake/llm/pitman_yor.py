@@ -1,12 +1,13 @@
 """Perplexity under a hierarchical Pitman-Yor model of words and their spelling.
 
-All tokens of the training text are seated in one restaurant of words.  Its
-tables are customers of a spelling model, which makes words byte by byte:
-each context, up to ``DEPTH`` bytes back inside the word, is a restaurant
-whose tables are customers of the next shorter context.  The seating is drawn
-by Gibbs sampling, and the predictive probabilities of several samples of the
-spelling are averaged.  A unigram model with add-one smoothing is scored
-alongside as a baseline.
+Every word is a context with a restaurant of its own for the tokens that
+follow it (see ``word_contexts``).  The tables of all these are customers of
+one restaurant of words, the parent they share.  Its tables are customers of
+a spelling model, which makes words byte by byte: each context, up to
+``DEPTH`` bytes back inside the word, is a restaurant whose tables are
+customers of the next shorter context.  The seating is drawn by Gibbs
+sampling, and the predictive probabilities of several samples are averaged.
+A unigram model with add-one smoothing is scored alongside as a baseline.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
+from stationlake.llm import word_contexts
 from stationlake.llm.staging import stage
+from stationlake.llm.word_contexts import END, seat, word_key
 
 DEPTH = 6
 # A context has its own restaurant if it holds more than one in this many of all symbols,
@@ -30,26 +32,25 @@ RESTAURANTS = 10_000
 COMMON_WORDS = 5_000_000
 DISCOUNT, STRENGTH = 0.5, 1.0
 CHAINS, BURN_IN, SAMPLES = 3, 2, 2
-END = b"\n"  # no word holds white space
 END_CHANCE = 0.001
 
 _SPACE = np.uint8(32)
 
 
-def word_key(word: bytes) -> int:
-    """A signed 64-bit number for a word."""
-    value = xxh3_64_intdigest(word)
-    return value - (value >> 63 << 64)
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the words of the training texts; the row of the end also has the number of tokens in all texts."""
     for batch in batches:
-        counts: Counter[bytes] = Counter()
-        for text in batch[0]:
-            counts.update((text.as_py() or b"").lower().split())
-        counts[END] += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(map(word_key, counts), pa.int64()), pa.array(counts, pa.binary()),
-                                          pa.array(counts.values(), pa.int64())], ["key", "word", "count"])
+        counts: Counter[bytes] = Counter({END: 0})
+        seen = batch.num_rows
+        for text, learn in zip(batch[0], batch[1].to_pylist()):
+            words = (text.as_py() or b"").lower().split()
+            seen += len(words)
+            if learn:
+                counts.update(words)
+                counts[END] += 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(map(word_key, counts), pa.int64()), pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64()),
+             pa.array([seen] + [0] * (len(counts) - 1), pa.int64())], ["key", "word", "count", "seen"])
 
 
 def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,25 +160,6 @@ class Restaurants:
             self.tables[at] = seat(guests, pull, DISCOUNT, draw)
 
 
-def seat(guests: np.ndarray, pull: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
-    """Tables that a Chinese restaurant process opens for each dish.
-
-    ``pull`` weighs a new table against the customers already seated.
-    Customers enter in groups that grow with those present, so that a dish
-    with millions of them takes a few dozen draws.
-    """
-    tables = np.minimum(guests, 1)
-    seated = tables.copy()
-    active = np.flatnonzero(guests > seated)
-    while len(active):
-        now, opened, weight = seated[active], tables[active], pull[active]
-        group = np.minimum(np.maximum(now // 2, 1), guests[active] - now)
-        tables[active] += draw.binomial(group, weight / (weight + now - discount * opened))
-        seated[active] += group
-        active = active[seated[active] < guests[active]]
-    return tables
-
-
 def _run_chains(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,40 +221,28 @@ class Speller:
 
 
 def _seat_words(shared, discount: float, tables: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Seat all training tokens, given how likely the spelling model makes each word."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, spelled = batch[2].to_numpy(), shared.value.score(batch[1].to_pylist())
-            seated = seat(counts, (STRENGTH + discount * tables) * 10**spelled, discount, np.random.default_rng(len(counts)))
-            yield pa.RecordBatch.from_arrays([batch[0], batch[2], pa.array(seated), pa.array(spelled)],
-                                             ["key", "count", "tables", "spelled"])
-    return run
-
-
-def _score(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per document: the scores of its common words, and the keys of the others."""
+    """Seat the tables of all word contexts, given how likely the spelling model makes each word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, known = shared.value
         for batch in batches:
-            numbers: dict[bytes, int] = {}
-            texts = [[*(text.as_py() or b"").lower().split(), END] for text in batch[2]]
-            coded = [np.fromiter((numbers.setdefault(word, len(numbers)) for word in text), np.int64, len(text)) for text in texts]
-            word_keys = np.fromiter(map(word_key, numbers), np.int64, len(numbers))
-            spot = np.searchsorted(keys[:-1], word_keys)
-            common = (keys[spot] == word_keys) & (spot < len(keys) - 1)
-            facts = np.column_stack([common, known[spot] * common[:, None]])
-            sums = np.array([facts[code].sum(axis=0) for code in coded]).reshape(-1, 3)
-            rare = [word_keys[code[~common[code]]] for code in coded]
-            offsets = np.r_[0, np.cumsum([len(found) for found in rare])].astype(np.int32)
+            guests, spelled = batch["guests"].to_numpy(), shared.value.score(batch["word"].to_pylist())
+            seated = seat(guests, (STRENGTH + discount * tables) * 10**spelled, discount, np.random.default_rng(len(guests)))
             yield pa.RecordBatch.from_arrays(
-                [batch[0], batch[1], pa.array([len(text) for text in texts], pa.int64()), pa.array(sums[:, 0].astype(np.int64)),
-                 pa.array(sums[:, 1]), pa.array(sums[:, 2]),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare) if rare else [], pa.int64()))],
-                ["row_id", "doc_id", "n_tokens", "n_common", "common_base", "common_score", "rare"])
+                [*(batch[name] for name in ("key", "count", "guests", "opened")), pa.array(seated), pa.array(spelled)],
+                ["key", "count", "guests", "opened", "tables", "spelled"])
     return run
 
 
-SCORED = "row_id long, doc_id long, n_tokens long, n_common long, common_base double, common_score double, rare array<long>"
+def train_speller(words: DataFrame, discount: float) -> Speller:
+    """Fit the spelling model to the tables of the words' restaurant."""
+    spark = words.sparkSession
+    symbols = stage(words.where(F.col("word") != F.lit(bytearray(END))).select("word", "guests")
+                    .mapInArrow(_count_symbols(discount), "context long, symbol int, count long")
+                    .groupBy("context", "symbol").agg(F.sum("count").alias("count")), "symbol-counts")
+    seated = own_restaurants(symbols).toPandas()
+    counts = spark.sparkContext.broadcast(tuple(seated[name].to_numpy(np.int64) for name in seated.columns))
+    chains = spark.range(0, CHAINS, 1, CHAINS).mapInArrow(_run_chains(counts), "code long, chance double")
+    model = chains.groupBy("code").agg(F.avg("chance").alias("chance")).toPandas()
+    return Speller(model["code"].to_numpy(np.int64), model["chance"].to_numpy())
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -282,50 +252,53 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that
     occur in the training texts), ``train_tokens``, ``base_score`` (log10
     probability under add-one unigrams), ``score`` (log10 probability under
-    the Pitman-Yor model) and ``perplexity`` (per token, of the latter).
-    Under both models a token that the training texts lack counts as one
-    outcome, "any other word".  Null texts count as empty: they have the end
-    only.  Without training texts every token is that outcome.
+    the Pitman-Yor model, given the word before each token) and ``perplexity``
+    (per token, of the latter).  Under both models a token that the training
+    texts lack counts as one outcome, "any other word".  Null texts count as
+    empty: they have the end only.  Repeated rows are scored, and learned
+    from, one by one.  Without training texts every token is that outcome.
     """
     spark = docs.sparkSession
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).cast("long").alias("doc_id"),
-                        F.col(text_col).cast("binary").alias("text"))
-    training = docs.where(learn).select(F.col(text_col).cast("binary").alias("text"))
-    words = stage(training.mapInArrow(_count_words, "key long, word binary, count long")
-                  .groupBy("key", "word").agg(F.sum("count").alias("count")), "word-counts")
-    once, twice = F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
-    tokens, distinct, once, twice = (value or 0 for value in words.agg(F.sum("count"), F.count("*"), once, twice).first())
-    discount = (once + 1) / (once + 2 * twice + 2)
+                        F.col(text_col).cast("binary").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    counted = stage(texts.select("text", "learn").mapInArrow(_count_words, "key long, word binary, count long, seen long")
+                    .groupBy("key", "word").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen")), "word-counts")
+    words = counted.where("count > 0")
+    tokens, distinct, seen = (value or 0 for value in counted.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("seen")).first())
 
-    symbols = stage(words.where(F.col("word") != F.lit(bytearray(END))).select("word", "count")
-                    .mapInArrow(_count_symbols(discount), "context long, symbol int, count long")
-                    .groupBy("context", "symbol").agg(F.sum("count").alias("count")), "symbol-counts")
-    seated = own_restaurants(symbols).toPandas()
-    counts = spark.sparkContext.broadcast(tuple(seated[name].to_numpy(np.int64) for name in seated.columns))
-    chains = spark.range(0, CHAINS, 1, CHAINS).mapInArrow(_run_chains(counts), "code long, chance double")
-    model = chains.groupBy("code").agg(F.avg("chance").alias("chance")).toPandas()
-    speller = Speller(model["code"].to_numpy(np.int64), model["chance"].to_numpy())
+    is_common = F.col("count") * COMMON_WORDS > tokens
+    common = words.where(is_common).select("key", "count").toPandas().sort_values(["count", "key"], ascending=False)
+    menu = word_contexts.first_menu(common["key"].to_numpy(np.int64), common["count"].to_numpy(np.int64), tokens, distinct)
+    routed = word_contexts.route(texts, menu, seen)
+    seats = word_contexts.seat_followers(routed, menu)
+    words = stage(words.join(seats, "key"), "word-tables")
+    guests, once, twice = (value or 0 for value in words.agg(
+        F.sum("guests"), F.count_if(F.col("guests") == 1), F.count_if(F.col("guests") == 2)).first())
+    discount = (once + 1) / (once + 2 * twice + 2)
 
-    seats = stage(words.mapInArrow(_seat_words(spark.sparkContext.broadcast(speller), discount, distinct),
-                                   "key long, count long, tables long, spelled double"), "word-seats")
+    speller = spark.sparkContext.broadcast(train_speller(words, discount))
+    seats = stage(words.mapInArrow(_seat_words(speller, discount, distinct),
+                                   "key long, count long, guests long, opened long, tables long, spelled double"), "word-seats")
     tables, spelled = (value or 0 for value in seats.agg(F.sum("tables"), F.sum(F.pow(F.lit(10.0), "spelled"))).first())
-    new_table = (STRENGTH + discount * tables) / (STRENGTH + tokens)
-    own = (F.col("count") - discount * F.col("tables")) / (STRENGTH + tokens)
-    known = seats.select("key", "count", F.log10(F.col("count") + 1.0).alias("base"),
-                         F.log10(own + new_table * F.pow(F.lit(10.0), "spelled")).alias("score"))
-
-    is_common = F.col("count") * COMMON_WORDS > tokens
-    common = known.where(is_common).toPandas().sort_values("key")
-    facts = np.vstack([common[["base", "score"]].to_numpy(np.float64), np.zeros((1, 2))])
-    shared = spark.sparkContext.broadcast((np.r_[common["key"].to_numpy(np.int64), 0], facts))
-    scored = stage(texts.mapInArrow(_score(shared), SCORED), "scored-texts")
-    found = (scored.select("row_id", F.explode("rare").alias("key")).join(known.where(~is_common), "key").groupBy("row_id")
-             .agg(F.count("*").alias("n_rare"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score")))
+    new_table = (STRENGTH + discount * tables) / (STRENGTH + guests)
+    own = (F.col("guests") - discount * F.col("tables")) / (STRENGTH + guests)
+    known = seats.select("key", "count", "opened", F.log10(F.col("count") + 1.0).alias("base"),
+                         (own + new_table * F.pow(F.lit(10.0), "spelled")).alias("chance"))
+
+    common = known.where(is_common).select("key", "opened", "chance").toPandas().set_index("key").loc[menu.keys[1:]]
+    menu = menu.served(common["chance"].to_numpy(np.float64), common["opened"].to_numpy(np.int64))
+    sizes = stage(routed.select(F.inline("texts")), "text-sizes")
+    scored = stage(word_contexts.score_followers(routed, menu), "context-scores")
+    routed.unpersist()
+
+    other_word = float(new_table * max(1 - spelled, 1e-9))
+    chance = F.col("own") + F.col("fresh") * F.coalesce("chance", F.lit(other_word))
+    rare = (scored.select(F.inline("rare")).join(known.where(~is_common), "key", "left").groupBy("row_id")
+            .agg(F.count("base").alias("n_rare"), F.sum("base").alias("rare_base"), F.sum(F.log10(chance)).alias("rare_score")))
     none = F.lit(0.0)
-    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     base = F.col("common_base") + F.coalesce("rare_base", none) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))
-    other_word = float(np.log10(new_table * max(1 - spelled, 1e-9)))
-    score = F.col("common_score") + F.coalesce("rare_score", none) + (F.col("n_tokens") - F.col("n_known")) * other_word
-    return (scored.join(found, "row_id", "left").withColumn("n_known", n_known).select(
-        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        score.alias("score"), F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity")))
+    score = F.coalesce("common_score", none) + F.coalesce("rare_score", none)
+    return (sizes.join(word_contexts.add_up(scored), "row_id", "left").join(rare, "row_id", "left").select(
+        "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), score.alias("score"),
+        F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity")))

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.llm import word_contexts
 from stationlake.llm.language_id import count_phrases, identify_languages, parsing_table, suffix_automaton
-from stationlake.llm.pitman_yor import Restaurants, score_texts, seat
+from stationlake.llm.pitman_yor import Restaurants, score_texts
+from stationlake.llm.word_contexts import Followers, Pairs, first_menu, seat
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +85,39 @@ def test_predictions_of_a_context_add_up_to_one():
     root = restaurants.length == 0
     missing = 256 - root.sum()
     assert chance[root].sum() + missing * fresh[0] / 256 == pytest.approx(1)
+
+
+def test_word_order_changes_the_score(spark):
+    draw = random.Random(6)
+    orders = [["the", "old", "cat", "sat", "on", "a", "mat"], ["we", "ride", "home", "by", "bike", "at", "dawn"]]
+    texts = [" ".join(word for _ in range(12) for word in draw.choice(orders)) for _ in range(60)]
+    jumbled = [" ".join(draw.sample(text.split(), len(text.split()))) for text in texts[:10]]
+    docs = spark.createDataFrame([*enumerate(texts), *enumerate(jumbled, 100), (None, "the cat"), (7, texts[7])], "doc_id long, text string")
+    rows = score_texts(docs.repartition(3), (F.col("doc_id") > 9) & (F.col("doc_id") < 100)).collect()
+    found = {row["doc_id"]: row for row in rows}
+    assert len(rows) == 72
+    for number in range(10):
+        assert found[number]["base_score"] == pytest.approx(found[100 + number]["base_score"])
+        assert found[number]["score"] > found[100 + number]["score"] + 20
+
+
+def test_followers_of_a_word_have_probabilities_that_add_up_to_one():
+    draw = np.random.default_rng(8)
+    left, right = draw.integers(1, 9, (2, 4000))
+    menu = first_menu(np.arange(101, 109), np.bincount(left)[1:], 4000, 8)
+    followers = Followers([Pairs(left, right, menu.keys[left], menu.keys[right], left * 0, draw.random(4000) < 0.9)], menu)
+    assert followers.counts.sum() < 4000
+    for own, fresh in followers.samples(1):
+        assert np.bincount(followers.place, own) + fresh == pytest.approx(np.ones(8))
+
+
+def test_frequent_words_spread_over_parts_score_alike(spark, monkeypatch):
+    draw = random.Random(8)
+    words = [f"w{number}" for number in range(30)]
+    rows = [(n, " ".join(draw.choices(words, range(1, 31), k=80))) for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = []
+    for tokens in (2_000_000, 1500):
+        monkeypatch.setattr(word_contexts, "PART_TOKENS", tokens)
+        scores.append({row["doc_id"]: row["score"] for row in score_texts(docs, F.col("doc_id") % 7 > 0).collect()})
+    assert scores[1] == pytest.approx(scores[0], rel=0.02)
