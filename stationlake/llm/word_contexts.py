@@ -16,6 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from xxhash import xxh3_64_intdigest
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 END = b"\n"  # no word holds white space
-# Tokens of one part: what a task holds in memory at a time.
+# What a task holds in memory at a time: tokens of one part, and bytes of texts (a longer text stands alone).
 PART_TOKENS = 2_000_000
+TEXT_BYTES = 8_000_000
 DISCOUNT, STRENGTH = 0.75, 1.0
 BURN_IN, SAMPLES = 2, 2
 # Sums of scores travel in steps of a thousandth.
@@ -102,15 +104,25 @@ def first_menu(keys: np.ndarray, counts: np.ndarray, tokens: int, distinct: int)
                 np.zeros_like(counts))
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of texts that fit into memory as tokens."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
+        start = 0
+        while start < len(ends):
+            room = TEXT_BYTES + (ends[start - 1] if start else 0)
+            stop = max(start + 1, int(np.searchsorted(ends, room, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _route(shared, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Split the token pairs of each batch by part; sizes and baseline sums of its texts go with the first one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         menu = shared.value
         order = np.argsort(menu.keys[1:]) + 1
         known, spread, base = menu.keys[order], menu.spread, np.log10(menu.counts + 1.0)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _pieces(batches):
             numbers: dict[bytes, int] = {}
             texts = [[*(text.as_py() or b"").lower().split(), END] for text in batch["text"]]
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
