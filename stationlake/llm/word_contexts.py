@@ -9,9 +9,10 @@ sums by text come back the same way.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -123,10 +124,11 @@ def _route(shared, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         order = np.argsort(menu.keys[1:]) + 1
         known, spread, base = menu.keys[order], menu.spread, np.log10(menu.counts + 1.0)
         for batch in _pieces(batches):
-            numbers: dict[bytes, int] = {}
+            numbers: defaultdict[bytes, int] = defaultdict()
+            numbers.default_factory = numbers.__len__
             texts = [[*(text.as_py() or b"").lower().split(), END] for text in batch["text"]]
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            words = np.fromiter((numbers.setdefault(word, len(numbers)) for text in texts for word in text), np.int64, sizes.sum())
+            words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
             keys = np.fromiter(map(word_key, numbers), np.int64, len(numbers))
             codes = np.zeros(len(keys), np.int64)
             if len(known):
@@ -237,8 +239,8 @@ class Followers:
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> list[tuple[int, bytes, np.ndarray]]:
     """The rows of a part, which is a partition of its own: batch, pairs and keys."""
-    return [(first, data, np.array(keys, np.int64)) for batch in batches
-            for first, data, keys in zip(*(batch[name].to_pylist() for name in ("batch", "pairs", "keys")))]
+    return [(first, data, keys.values.to_numpy()) for batch in batches
+            for first, data, keys in zip(batch["batch"].to_pylist(), batch["pairs"].to_pylist(), batch["keys"])]
 
 
 def _seat(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -275,11 +277,15 @@ def _score(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
             pairs = read_pairs(data, keys, menu)
             codes = pairs.codes()
             spot = np.searchsorted(followers.codes, codes)
-            seated = np.r_[followers.codes, np.uint64(0)][spot] == codes
+            seated = (np.r_[followers.codes, np.uint64(0)][spot] == codes) & (spot < len(followers.codes))
             mine = np.where(seated, own[spot], 0.0)
-            spot = np.searchsorted(followers.contexts, pairs.left_key)
-            seated = (np.r_[followers.contexts, 0][spot] == pairs.left_key) & (spot < len(followers.contexts))
-            new = np.where(seated, fresh[spot], everywhere[pairs.left])
+            new = everywhere[pairs.left]
+            new[seated] = fresh[followers.place[spot[seated]]]
+            # Pairs that the training texts lack: their first word may have a restaurant all the same.
+            unseen = np.flatnonzero(~seated)
+            spot = np.searchsorted(followers.contexts, pairs.left_key[unseen])
+            seated = (np.r_[followers.contexts, 0][spot] == pairs.left_key[unseen]) & (spot < len(followers.contexts))
+            new[unseen[seated]] = fresh[spot[seated]]
             common = pairs.right > 0
             texts, score = pairs.row[common], np.log10(mine[common] + new[common] * menu.chance[pairs.right[common]])
             starts = np.flatnonzero(np.diff(texts, prepend=-1))
