@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from stationlake.llm import packing
 from stationlake.llm.conversations import format_conversations
 from stationlake.llm.main_text import extract_main_text, main_text
 from stationlake.llm.packing import balance, pack, sequence_sizes
@@ -157,3 +158,13 @@ def test_empty_tables(spark, nothing):
     assert pack(nothing, TOKENIZER).count() == 0
     assert extract_main_text(nothing.withColumnRenamed("text", "html")).count() == 0
     assert format_conversations(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
+
+
+def test_remembered_words_are_few_and_short(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    words = packing.WordIds(TOKENIZER)
+    # Made up for the test: more words than are remembered, and long ones like encoded data.
+    text = " ".join([f"word{n}" for n in range(200)] + ["x1" * 5000, "word7"])
+    got = words.encode(text.encode())
+    assert got == words._packed(words.tokenizer.encode(text, add_special_tokens=False).ids)
+    assert len(words) <= 50 and max(map(len, words)) <= 64
