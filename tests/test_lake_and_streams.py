@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stationlake.operators import stations
@@ -100,6 +101,17 @@ def test_stream_clean_realtime_counts_each_file_once(spark, sf0001, tmp_path):
     assert _rows(appended) == _rows(from_tables.clean_realtime(spark, sf0001))
 
 
+def test_stream_clean_realtime_takes_a_backlog_in_one_batch(spark, sf0001, tmp_path):
+    poll = read_table(spark, sf0001, "realtime_landed").drop("landed_file").limit(3).toArrow()
+    (tmp_path / "raw").mkdir()
+    for number in range(1001):
+        pq.write_table(poll, tmp_path / "raw" / f"{number}.parquet")
+    dim = stations.prepare_stations(read_table(spark, sf0001, "station_sites"))
+    query = realtime_stream.stream_clean_realtime(spark, str(tmp_path / "raw"), dim, str(tmp_path / "curated"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [3003]
+
+
 def test_batch_and_stream_share_the_curated_table_in_any_order(spark, sf0001, tmp_path):
     raw = read_table(spark, sf0001, "realtime_landed")
     files = sorted(r[0] for r in raw.select("landed_file").distinct().collect())
