@@ -29,8 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stationlake.session import apply_defaults
+
 # Merged files grow up to this size; files under half of it are small.
 TARGET_BYTES = 256 * 1024 * 1024
+# Files that a task merges, about; opening them takes longer than copying their rows.
+FILES_PER_TASK = 2000
 
 VERSIONS = "version long, run string"
 FILES = "path string, length long, merged boolean"
@@ -81,9 +85,13 @@ def read_compacted(spark: SparkSession, zone: str, schema: T.StructType) -> Data
 
 
 def _merge(spark: SparkSession, paths: list[str], schema: T.StructType, target: str, target_bytes: int) -> list[tuple[str, int]]:
-    """Copy files into larger ones.  A scan packs small files into tasks up to a size, and each task writes one file."""
-    packing = spark.newSession()
-    for name, value in (("maxPartitionBytes", target_bytes), ("openCostInBytes", 0), ("minPartitionNum", 1)):
+    """Copy files into larger ones.  A scan packs small files into tasks up to a size, and each task writes one file.
+
+    Very many files are shared out among more tasks than that size asks for; the next pass merges what those write.
+    """
+    packing = apply_defaults(spark.newSession())
+    tasks = -(-len(paths) // FILES_PER_TASK)
+    for name, value in (("maxPartitionBytes", target_bytes), ("openCostInBytes", 0), ("minPartitionNum", tasks)):
         packing.conf.set(f"spark.sql.files.{name}", str(value))
     packing.read.schema(schema).parquet(*paths).write.parquet(target, compression="zstd")
     return [(row.path, row.length) for row in _files_below(spark, target).collect()]

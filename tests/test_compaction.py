@@ -58,6 +58,15 @@ def test_merged_files_keep_to_the_target_size(spark, landed, tmp_path):
     assert _rows(io.read_raw_realtime(spark, zone)) == _rows(landed.drop("part"))
 
 
+def test_many_files_are_merged_by_several_tasks(spark, landed, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "FILES_PER_TASK", 6, raising=False)
+    zone = str(tmp_path / "zone")
+    _land(landed, zone)
+    compaction.compact(spark, zone, RAW_REALTIME)
+    assert len(list((tmp_path / "zone").glob("_compaction/runs/*/pass-1/*.parquet"))) > 1
+    assert len(_files(spark, zone)) == 1 and _rows(io.read_raw_realtime(spark, zone)) == _rows(landed.drop("part"))
+
+
 def test_broken_run_and_files_that_land_meanwhile(spark, landed, tmp_path, monkeypatch):
     zone = str(tmp_path / "zone")
     first, second, third = (landed.where(F.col("part") % 3 == place) for place in range(3))
